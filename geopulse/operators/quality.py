@@ -93,12 +93,12 @@ def rejected_messages(events: DataFrame, cities: DataFrame, max_inline_cities: i
     (not even the NULL id) has to sit in one task.
     """
     from geopulse.operators.enrichment import TIE_ORDER
-    from geopulse.operators.spatial import _inline_cities, keep_nearest_per_id, nearest_city_all_rows
+    from geopulse.operators.spatial import keep_nearest_per_id, nearest_city_all_rows
 
     raw = of_type(events, MESSAGE).withColumn("reason", row_level_reason())
     early = _with_reason(raw.where(F.col("reason").isNotNull()))
     usable = raw.where(F.col("reason").isNull())
-    if not _inline_cities(cities, 1):
+    if cities.isEmpty():
         return early.unionByName(_with_reason(usable.withColumn("reason", F.lit("no_city"))))
     fields = list(RAW_MESSAGE_FIELDS)
     placed = nearest_city_all_rows(
