@@ -9,8 +9,8 @@ Two readers exist because the log's two consumers read times differently:
   date with ``h:m`` or ``h:m:s`` and an optional fraction (truncated to
   microseconds), then optionally ``Z`` or an offset, applied to reach UTC.
 
-Both are plain column expressions (regular expressions plus
-``try_make_timestamp_ntz``): they run inside whole-stage code generation, never
+Both are plain column expressions (regular expressions and Spark's cast to
+``TIMESTAMP_NTZ``): they run inside whole-stage code generation, never
 raise under ANSI mode, and do not depend on the session time zone.
 """
 
@@ -31,24 +31,18 @@ ACTION_TIME_PATTERN = (
 )
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
+# The date and time part of an action stamp (group 1), without blanks or zone.
+_ACTION_MAIN = r"^\s*(\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,9})?)?)?)"
 
 def message_time(text: Column | str) -> Column:
-    """UTC ``TIMESTAMP_NTZ`` from the leading ``Y-M-D h:m:s`` of ``text``, else NULL."""
+    """UTC ``TIMESTAMP_NTZ`` from the leading ``Y-M-D h:m:s`` of ``text``, else NULL.
+
+    One regular-expression match extracts the prefix; Spark's own cast to
+    ``TIMESTAMP_NTZ`` reads it (one- or two-digit fields) and rejects
+    impossible dates and times.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    p = MESSAGE_TIME_PATTERN
-    second = _part(text, p, 6)
-    stamp = F.try_make_timestamp_ntz(
-        _part(text, p, 1),
-        _part(text, p, 2),
-        _part(text, p, 3),
-        _part(text, p, 4),
-        _part(text, p, 5),
-        second,
-    )
-    return F.when(text.rlike(p) & (second < 60), stamp)
+    return F.regexp_extract(text, MESSAGE_TIME_PATTERN, 0).try_cast("timestamp_ntz")
 
 
 def message_time_of(datetime: Column | str, message_ts: Column | str) -> Column:
@@ -64,35 +58,23 @@ def message_time_source(datetime: Column | str, message_ts: Column | str) -> Col
     )
 
 
+def _offset_minutes(zone: Column) -> Column:
+    """Minutes east of UTC of '', 'Z', '+h', '+hh', '+hhmm' or '+hh:mm'."""
+    digits = F.regexp_replace(zone, r"[^0-9]", "")
+    n = digits.try_cast("int")
+    minutes = F.when(F.length(digits) > 2, F.floor(n / 100) * 60 + n % 100).otherwise(n * 60)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * minutes).cast("int")
+
+
 def action_time(text: Column | str) -> Column:
-    """UTC ``TIMESTAMP_NTZ`` of a whole ISO-like stamp with optional offset, else NULL."""
+    """UTC ``TIMESTAMP_NTZ`` of a whole ISO-like stamp with optional offset, else NULL.
+
+    The whole text must match ``ACTION_TIME_PATTERN``; its date-time part is
+    read by Spark's cast to ``TIMESTAMP_NTZ`` (which truncates fractions to
+    microseconds and rejects impossible dates), then the offset is taken off.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    p = ACTION_TIME_PATTERN
-    hour = F.coalesce(_part(text, p, 4), F.lit(0))
-    minute = F.coalesce(_part(text, p, 5), F.lit(0))
-    second = F.coalesce(_part(text, p, 6), F.lit(0))
-    fraction = F.regexp_extract(text, p, 7)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("int")
-    )
-    zone = F.regexp_extract(text, p, 8)
-    zone_digits = F.regexp_replace(zone, r"[^0-9]", "")
-    # '+h', '+hh', '+hhmm' and '+hh:mm': hours are the digits before the last two
-    # when four or three digits are given, otherwise all of them.
-    zone_hours = F.when(
-        F.length(zone_digits) > 2,
-        F.substring(zone_digits, F.lit(1), F.length(zone_digits) - 2),
-    ).otherwise(zone_digits)
-    zone_minutes = F.when(F.length(zone_digits) > 2, F.substring(zone_digits, -2, 2)).otherwise(
-        F.lit("0")
-    )
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (zone_hours.try_cast("int") * 60 + zone_minutes.try_cast("int"))
-    )
-    wall = F.try_make_timestamp_ntz(
-        _part(text, p, 1), _part(text, p, 2), _part(text, p, 3), hour, minute, second
-    )
-    stamp = F.timestamp_add("MINUTE", -offset_minutes, F.timestamp_add("MICROSECOND", micros, wall))
-    valid = text.rlike(p) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(valid & wall.isNotNull(), stamp)
+    wall = F.regexp_extract(text, _ACTION_MAIN, 1).try_cast("timestamp_ntz")
+    zone = F.regexp_extract(text, ACTION_TIME_PATTERN, 8)
+    return F.when(text.rlike(ACTION_TIME_PATTERN), F.timestamp_add("MINUTE", -_offset_minutes(zone), wall))

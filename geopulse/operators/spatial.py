@@ -17,6 +17,8 @@ Nearby users
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,27 +84,80 @@ def nearest_city_all_rows(
             F.lit(None).cast("string").alias("timezone"),
             F.lit(None).cast("double").alias("distance_km"),
         )
-    arr = _city_literal(rows)
-    best = F.array_min(
-        F.transform(
-            arr,
-            lambda c: _rank(
-                haversine_km(F.col(lat), F.col(lon), c["city_lat"], c["city_lng"]),
-                c["city_id"],
-                c["idx"],
-            ),
+    found = with_nearest_index(messages, rows, lat, lon)
+    found = found.select("*", F.element_at(_city_table(rows), F.col("_idx") + 1).alias("_city"))
+    return found.select(
+        *[F.col(f"`{c}`") for c in messages.columns],
+        F.col("_city.city_id").alias("city_id"),
+        F.col("_city.city_name").alias("city_name"),
+        F.col("_city.timezone").alias("timezone"),
+        haversine_km(F.col(lat), F.col(lon), F.col("_city.city_lat"), F.col("_city.city_lng")).alias("distance_km"),
+    )
+
+
+def _sql_text(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def _sql_int(v) -> str:
+    return "CAST(NULL AS INT)" if v is None else f"CAST({int(v)} AS INT)"
+
+
+def _city_table(rows) -> Column:
+    """The inlined cities as a constant array of structs, indexed by list position."""
+    return F.expr(
+        "array("
+        + ", ".join(
+            f"named_struct('city_id', {_sql_int(r['id'])}, 'city_lat', {_sql_double(r['lat'])}, "
+            f"'city_lng', {_sql_double(r['lng'])}, 'city_name', {_sql_text(r['city'])}, "
+            f"'timezone', {_sql_text(r['timezone'])})"
+            for r in rows
         )
+        + ")"
     )
-    chosen = F.element_at(arr, best["idx"] + 1)
-    return messages.select(
-        "*",
-        chosen["city_id"].alias("city_id"),
-        chosen["city_name"].alias("city_name"),
-        chosen["timezone"].alias("timezone"),
-        best["distance_km"].alias("distance_km"),
+
+
+def _unit(lat: float, lng: float) -> tuple[float, float, float]:
+    la, lo = math.radians(lat), math.radians(lng)
+    return math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)
+
+
+def _tie_order(rows) -> list[int]:
+    """List positions in tie-break order: smaller city id first, NULL ids last."""
+    return sorted(range(len(rows)), key=lambda i: (rows[i]["id"] is None, rows[i]["id"] or 0, i))
+
+
+def _chord2(i: int, row) -> str:
+    cx, cy, cz = _unit(float(row["lat"]), float(row["lng"]))
+    return (
+        f"((`_x` - {_sql_double(cx)}) * (`_x` - {_sql_double(cx)}) + (`_y` - {_sql_double(cy)}) * "
+        f"(`_y` - {_sql_double(cy)}) + (`_z` - {_sql_double(cz)}) * (`_z` - {_sql_double(cz)}))"
     )
 
 
+def with_nearest_index(messages: DataFrame, rows, lat: str, lon: str) -> DataFrame:
+    """Adds ``_idx``: list position of the nearest inlined city (ties to the smaller id).
+
+    Three narrow projections, each kept separate by Catalyst because its
+    values are reused: the message as a unit vector; the least squared chord
+    to any city (six flops per city, no trigonometry, and ordered exactly as
+    the great-circle distance); the first city in tie order reaching it.
+    """
+    x, y, z = unit_xyz(F.col(lat), F.col(lon))
+    unit = messages.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    chords = [_chord2(i, r) for i, r in enumerate(rows)]
+    best = chords[0] if len(chords) == 1 else "least(" + ", ".join(chords) + ")"
+    ranked = unit.select("*", F.expr(best).alias("_c2"))
+    pick = "CASE " + " ".join(f"WHEN {chords[i]} = `_c2` THEN {i}" for i in _tie_order(rows)) + " END"
+    return ranked.select(*[F.col(f"`{c}`") for c in messages.columns], F.expr(pick).alias("_idx"))
+
+
 def _cells(x: Column, y: Column, z: Column, side: float) -> tuple[Column, Column, Column]:
     return tuple(F.floor(v / F.lit(side)).cast("long") for v in (x, y, z))
 

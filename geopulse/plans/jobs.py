@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
 from geopulse.sources.readers import InputFolder
-from geopulse.sources.workspace import use_utc
+from geopulse.sources.workspace import tune, use_utc
 
 
 class Snapshot:
@@ -24,6 +24,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
+        tune(spark)
         self.spark = spark
         self.folder = folder
         self.inputs = InputFolder(spark, folder)

@@ -24,6 +24,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Runtime settings the jobs rely on for speed.
+
+    ``spark.sql.codegen.hugeMethodLimit`` is lowered to the JVM's own JIT limit
+    (8000 bytes of bytecode): a generated method above it would never be
+    compiled and would run interpreted, so Spark falls back to smaller
+    per-operator code instead. Adaptive execution (on by default) is kept on
+    so partition counts, skewed joins and broadcast choices follow the data.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder: ``spark.checkpoint.dir``.
 
