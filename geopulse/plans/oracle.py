@@ -571,3 +571,20 @@ UNION ALL SELECT 'friend_recommendations', (SELECT count(*) FROM recs)"""
 
 for _name in ("contact_components", "co_subscription_components"):
     ORACLES[_name] = "WITH RECURSIVE " + ORACLES[_name][len("WITH "):]
+
+# The streams, run to the end of their input, equal the batch results.
+ORACLES["streaming_enriched_messages"] = ORACLES["enriched_messages"]
+ORACLES["streaming_latest_location"] = ORACLES["latest_location"]
+ORACLES["streaming_contact_pairs"] = ORACLES["contact_pairs"]
+ORACLES["streaming_subscription_edges"] = ORACLES["subscription_edges"]
+ORACLES["streaming_zone_message_counts"] = BASE + """
+SELECT CAST(month(event_time) AS INTEGER) AS month, CAST(weekofyear(event_time) AS INTEGER) AS week,
+       city_id AS zone_id, count(*) AS messages
+FROM enriched GROUP BY ALL"""
+ORACLES["streaming_rejected_messages"] = f"""
+SELECT * FROM (
+  SELECT event.message_id AS message_id, event.message_from AS message_from, event.message_to AS message_to,
+         event.datetime AS datetime, event.message_ts AS message_ts, lat, lon, event.message AS message,
+         {_REJ_REASON} AS reason
+  FROM geo_events WHERE event_type = 'message'
+) WHERE reason IS NOT NULL"""
