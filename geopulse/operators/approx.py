@@ -71,8 +71,8 @@ def sampled_by_zone(enriched: DataFrame, fraction: float = 0.01, seed: int = 17)
     keyed = enriched.withColumn(
         "_u", (F.pmod(F.xxhash64(F.lit(seed), "message_id", "user_id", "event_time"), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     )
-    sizes = enriched.groupBy("city_id").agg(F.count(F.lit(1)).alias("_n")).select(
-        "city_id",
+    sizes = enriched.groupBy(F.col("city_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_cid",
         "_n",
         F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long").alias("_k"),
     ).select(
@@ -82,15 +82,15 @@ def sampled_by_zone(enriched: DataFrame, fraction: float = 0.01, seed: int = 17)
             (F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(6.0)) / F.col("_n"),
         ).alias("_t"),
     )
-    cand = keyed.join(sizes, keyed["city_id"].eqNullSafe(sizes["city_id"]), "inner").drop(sizes["city_id"])
+    cand = keyed.join(sizes, keyed["city_id"].eqNullSafe(sizes["_cid"]), "inner").drop("_cid")
     short = (
         cand.where(F.col("_u") < F.col("_t"))
-        .groupBy("city_id", "_k")
+        .groupBy(F.col("city_id").alias("_sid"), "_k")
         .agg(F.count(F.lit(1)).alias("_m"))
         .where(F.col("_m") < F.col("_k"))
-        .select("city_id", F.lit(True).alias("_short"))
+        .select("_sid", F.lit(True).alias("_short"))
     )
-    cand = cand.join(short, cand["city_id"].eqNullSafe(short["city_id"]), "left").drop(short["city_id"])
+    cand = cand.join(short, cand["city_id"].eqNullSafe(short["_sid"]), "left").drop("_sid")
     kept = cand.where((F.col("_u") < F.col("_t")) | F.col("_short").isNotNull())
     rank = Window.partitionBy("city_id").orderBy("_u", "message_id")
     return kept.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_k")).select(
