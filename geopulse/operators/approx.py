@@ -62,40 +62,49 @@ def heavy_channels(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 def sampled_by_zone(enriched: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A stratified sample: from a city of n rows exactly max(1, round(n * fraction)) rows.
 
-    Each row gets a uniform pseudo-random key from a seeded hash of its id.
-    A stratum keeps its k smallest keys. To avoid ranking a whole stratum in
-    one task, rows are first pre-filtered to keys below a generous per-stratum
-    threshold (k/n plus six standard deviations); a stratum that falls short
-    keeps all its rows for the ranking. Only the few survivors are ranked.
+    Each row gets a uniform pseudo-random key from a seeded hash; a stratum
+    keeps its k smallest keys, so every row is equally likely. Exact without
+    ranking whole strata: with p = k/n, rows with a key below p - 6 sd are in
+    outright, rows above p + 6 sd are out, and only the O(sqrt(k)) rows of the
+    band between are ranked to fill the remaining places. One grouped count
+    per stratum checks that the band holds the k-th key; a stratum where it
+    does not (about one in a billion) ranks all its rows instead.
     """
     keyed = enriched.withColumn(
-        "_u", (F.pmod(F.xxhash64(F.lit(seed), "message_id", "user_id", "event_time"), F.lit(1 << 53)) / F.lit(float(1 << 53)))
+        "_u",
+        F.pmod(F.xxhash64(F.lit(seed), *enriched.columns), F.lit(1 << 53)) / F.lit(float(1 << 53)),
     )
-    sizes = enriched.groupBy(F.col("city_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_n")).select(
+    sizes = enriched.groupBy(F.col("city_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_n"))
+    k = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long")
+    spread = (F.lit(6.0) * F.sqrt(k) + F.lit(6.0)) / F.col("_n")
+    bounds = sizes.select(
         "_cid",
-        "_n",
-        F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long").alias("_k"),
-    ).select(
-        "*",
-        F.least(
-            F.lit(1.0),
-            (F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(6.0)) / F.col("_n"),
-        ).alias("_t"),
+        k.alias("_k"),
+        F.greatest(F.lit(0.0), k / F.col("_n") - spread).alias("_lo"),
+        F.least(F.lit(1.0), k / F.col("_n") + spread).alias("_hi"),
     )
-    cand = keyed.join(sizes, keyed["city_id"].eqNullSafe(sizes["_cid"]), "inner").drop("_cid")
-    short = (
-        cand.where(F.col("_u") < F.col("_t"))
-        .groupBy(F.col("city_id").alias("_sid"), "_k")
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .where(F.col("_m") < F.col("_k"))
-        .select("_sid", F.lit(True).alias("_short"))
+
+    def tag(b: DataFrame) -> DataFrame:
+        return keyed.join(b, keyed["city_id"].eqNullSafe(b["_cid"]), "inner")
+
+    stats = tag(bounds).groupBy("_cid", "_k", "_lo", "_hi").agg(
+        F.count_if(F.col("_u") < F.col("_lo")).alias("_below"),
+        F.count_if((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))).alias("_band"),
     )
-    cand = cand.join(short, cand["city_id"].eqNullSafe(short["_sid"]), "left").drop("_sid")
-    kept = cand.where((F.col("_u") < F.col("_t")) | F.col("_short").isNotNull())
-    rank = Window.partitionBy("city_id").orderBy("_u", "message_id")
-    return kept.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_k")).select(
-        *enriched.columns
+    fits = (F.col("_below") <= F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_band"))
+    final = stats.select(
+        "_cid",
+        "_k",
+        F.when(fits, F.col("_lo")).otherwise(F.lit(0.0)).alias("_lo"),
+        F.when(fits, F.col("_hi")).otherwise(F.lit(2.0)).alias("_hi"),
+        F.when(fits, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
+    rows = tag(final)
+    sure = rows.where(F.col("_u") < F.col("_lo"))
+    band = rows.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+    rank = Window.partitionBy("_cid").orderBy("_u", *enriched.columns)
+    filled = band.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_k") - F.col("_below"))
+    return sure.select(*enriched.columns).unionByName(filled.select(*enriched.columns))
 
 
 def message_hotspots(enriched: DataFrame, k: int = 24, seed: int = 7, max_iter: int = 30) -> DataFrame:
