@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
 from geopulse.sources.readers import InputFolder
-from geopulse.sources.workspace import tune, use_utc
+from geopulse.sources.schemas import ENRICHED_COLUMNS
+from geopulse.sources.sinks import VersionedTable, source_fingerprint
+from geopulse.sources.workspace import table_dir, tune, use_utc
 
 
 class Snapshot:
     """Lazily built, shared intermediate tables of one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, reuse: bool = True):
         use_utc(spark)
         tune(spark)
         self.spark = spark
         self.folder = folder
         self.inputs = InputFolder(spark, folder)
+        self.reuse = reuse
 
     def events(self) -> DataFrame:
         return self.inputs.events()
@@ -42,8 +45,32 @@ class Snapshot:
         return enrichment.placed_messages(self.events(), self.cities())
 
     def enriched(self) -> DataFrame:
+        """The enriched messages: the stored table when it is current, else computed.
+
+        A table written by the enrichment job records a fingerprint of its
+        inputs (file names, sizes, modification times). When the inputs still
+        match it, reading it back replaces recomputing the placement and the
+        per-id reduction, the heaviest steps of most jobs.
+        """
+        stored = self._stored_enriched()
+        if stored is not None:
+            return stored
         return enrichment.enriched_messages(self.events(), self.cities())
 
+    def _stored_enriched(self) -> DataFrame | None:
+        if not self.reuse:
+            return None
+        try:
+            table = VersionedTable(self.spark, table_dir(self.spark, self.folder, "enriched_messages"))
+        except RuntimeError:
+            return None
+        if table.last_applied() != self.fingerprint():
+            return None
+        return table.read().select(*ENRICHED_COLUMNS)
+
+    def fingerprint(self) -> str:
+        return source_fingerprint(self.spark, [self.inputs.path(self.inputs.EVENTS), self.inputs.path(self.inputs.CITIES)])
+
     def latest(self) -> DataFrame:
         return mobility.latest_location(self.enriched())
 

@@ -38,43 +38,63 @@ def _where(spark: SparkSession, folder: str, name: str, path: str | None) -> str
     return path or table_dir(spark, folder, name)
 
 
-def publish_enriched(snapshot: Snapshot, path: str) -> dict:
-    """Write the enriched messages sorted by (event_time, message_id); return the audit counts.
+def _observed_enriched(snapshot: Snapshot) -> tuple[DataFrame, Observation]:
+    """The enriched messages, with the audit counts observed on the log side of the plan.
 
-    The candidate and untimed counts are observed on the log side of the plan
-    while the table is written, so they cost no extra scan.
+    The candidate and untimed counts are collected while the table is
+    written, so they cost no extra scan.
     """
     obs = Observation("message_audit")
-    ev = snapshot.events()
-    watched = ev.observe(
+    candidate = (
+        (F.col("event_type") == "message")
+        & F.col("event.message_from").isNotNull()
+        & F.col("lat").isNotNull()
+        & F.col("lon").isNotNull()
+    )
+    watched = snapshot.events().observe(
         obs,
-        F.count_if(
-            (F.col("event_type") == "message")
-            & F.col("event.message_from").isNotNull()
-            & F.col("lat").isNotNull()
-            & F.col("lon").isNotNull()
-        ).alias("candidate_messages"),
-        F.count_if(
-            (F.col("event_type") == "message")
-            & F.col("event.message_from").isNotNull()
-            & F.col("lat").isNotNull()
-            & F.col("lon").isNotNull()
-            & message_time_of("event.datetime", "event.message_ts").isNull()
-        ).alias("untimed_messages"),
+        F.count_if(candidate).alias("candidate_messages"),
+        F.count_if(candidate & message_time_of("event.datetime", "event.message_ts").isNull()).alias("untimed_messages"),
     )
-    enriched = enrichment.enriched_messages(watched, snapshot.cities())
+    return enrichment.enriched_messages(watched, snapshot.cities()), obs
+
+
+def publish_enriched(snapshot: Snapshot, path: str) -> dict:
+    """Overwrite ``path`` with the enriched messages sorted by (event_time, message_id).
+
+    Returns the audit counts (candidate and untimed messages).
+    """
+    enriched, obs = _observed_enriched(snapshot)
     write_table(enriched, path, sort_by=["event_time", "message_id"])
     counts = dict(obs.get)
     log.info("enriched messages written to %s; audit %s", path, counts)
     return counts
 
 
+def enriched_table(spark: SparkSession, folder: str, path: str | None = None) -> VersionedTable:
+    """The stored enriched message table of ``folder``: immutable versions plus a current marker."""
+    return VersionedTable(spark, _where(spark, folder, "enriched_messages", path))
+
+
+def publish_enriched_version(snapshot: Snapshot, table: VersionedTable) -> dict:
+    """Write a new current version of the enriched table, tagged with the inputs' fingerprint.
+
+    A new version replaces the old one atomically (the marker moves only after
+    the write), and readers of an older version keep working.
+    """
+    enriched, obs = _observed_enriched(snapshot)
+    table.commit(enriched, snapshot.fingerprint(), sort_by=["event_time", "message_id"])
+    counts = dict(obs.get)
+    log.info("enriched messages committed under %s; audit %s", table.root, counts)
+    return counts
+
+
 def enriched_messages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Rebuild and overwrite the enriched message table; return it as stored."""
+    """Rebuild the enriched message table and make it current; return it as stored."""
     s = Snapshot(spark, folder)
-    out = _where(spark, folder, "enriched_messages", path)
-    publish_enriched(s, out)
-    return read_table(spark, out).select(*ENRICHED_COLUMNS)
+    table = enriched_table(spark, folder, path)
+    publish_enriched_version(s, table)
+    return table.read().select(*ENRICHED_COLUMNS)
 
 
 def _user_mart_from(stored: DataFrame) -> DataFrame:
@@ -100,9 +120,16 @@ def _recommendations_from(
 
 
 def _stored_enriched(spark: SparkSession, s: Snapshot, folder: str, path: str | None) -> DataFrame:
-    out = _where(spark, folder, "enriched_messages", path)
-    publish_enriched(s, out)
-    return read_table(spark, out)
+    """The stored enriched table, rebuilt unless its current version came from the current inputs.
+
+    The check compares a digest of the inputs' file names, sizes and
+    modification times (a listing, no data read) with the one recorded when
+    the version was written.
+    """
+    table = enriched_table(spark, folder, path)
+    if table.last_applied() != s.fingerprint():
+        publish_enriched_version(s, table)
+    return table.read()
 
 
 def user_mart(spark: SparkSession, folder: str, path: str | None = None, enriched_path: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -81,6 +82,10 @@ class VersionedTable:
     def applied(self) -> list[str]:
         return list(self._marker()["applied"])
 
+    def last_applied(self) -> str | None:
+        applied = self._marker()["applied"]
+        return applied[-1] if applied else None
+
     def read(self) -> DataFrame:
         v = self.current_version()
         if v is None:
@@ -95,3 +100,30 @@ class VersionedTable:
         marker = {"version": nxt, "applied": marker["applied"] + [delivery]}
         _write_text(self.spark, os.path.join(self.root, "_current"), json.dumps(marker))
         return nxt
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of every file under ``paths``.
+
+    Only the file listing is read, never the data.
+    """
+    entries = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            entries.append([path, None, None])
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
+    return hashlib.sha256(json.dumps(sorted(entries, key=lambda e: e[0])).encode()).hexdigest()
+
+
+def read_marker(spark: SparkSession, table: str) -> str | None:
+    """The fingerprint recorded beside ``table`` when it was written, if any."""
+    return _read_text(spark, os.path.join(table, "_source.json"))
+
+
+def write_marker(spark: SparkSession, table: str, fingerprint: str) -> None:
+    _write_text(spark, os.path.join(table, "_source.json"), fingerprint)
