@@ -231,3 +231,19 @@ def test_zone_weeks_without_year(spark):
     assert rows[(1, 52, None)].month_message is None
     by_year = zones.zone_mart(zones.zone_weekly(act, by_year=True), by_year=True)
     assert by_year.count() == 4
+
+
+def test_city_text_file_reads_by_position(spark, tmp_path):
+    from geopulse.sources.readers import read_cities
+
+    path = tmp_path / "cities.csv"
+    # a made-up city file in the source layout: header line, decimal commas, a bad id
+    path.write_text("id;city;lat;lng\n1;Perth;-31,95;115,86\n2;Cairns;-16.92;145.78\n3;perth;-31,95;115,86\n"
+                    "4;Broken;abc;150,0\nx;Hobart;-42,88;147,32\n")
+    got = [tuple(r) for r in extract.clean_cities(read_cities(spark, str(path))).collect()]
+    assert got == [
+        (1, "Perth", -31.95, 115.86, "Australia/Perth"),
+        (2, "Cairns", -16.92, 145.78, "Australia/Brisbane"),
+        (3, "perth", -31.95, 115.86, "Australia/Sydney"),
+        (None, "Hobart", -42.88, 147.32, "Australia/Hobart"),
+    ]
