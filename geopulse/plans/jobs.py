@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import geopulse
 from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
 from geopulse.sources.readers import InputFolder
 from geopulse.sources.schemas import ENRICHED_COLUMNS
@@ -69,7 +70,9 @@ class Snapshot:
         return table.read().select(*ENRICHED_COLUMNS)
 
     def fingerprint(self) -> str:
-        return source_fingerprint(self.spark, [self.inputs.path(self.inputs.EVENTS), self.inputs.path(self.inputs.CITIES)])
+        """Digest of the input files' listing and of the library version that reads them."""
+        files = source_fingerprint(self.spark, [self.inputs.path(self.inputs.EVENTS), self.inputs.path(self.inputs.CITIES)])
+        return f"{geopulse.__version__}:{files}"
 
     def latest(self) -> DataFrame:
         return mobility.latest_location(self.enriched())
