@@ -18,7 +18,7 @@ import geopulse
 from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
 from geopulse.sources.readers import InputFolder
 from geopulse.sources.schemas import ENRICHED_COLUMNS
-from geopulse.sources.sinks import VersionedTable, source_fingerprint
+from geopulse.sources.sinks import read_marker, source_fingerprint
 from geopulse.sources.workspace import table_dir, tune, use_utc
 
 
@@ -62,12 +62,12 @@ class Snapshot:
         if not self.reuse:
             return None
         try:
-            table = VersionedTable(self.spark, table_dir(self.spark, self.folder, "enriched_messages"))
+            path = table_dir(self.spark, self.folder, "enriched_messages")
         except RuntimeError:
             return None
-        if table.last_applied() != self.fingerprint():
+        if read_marker(self.spark, path) != self.fingerprint():
             return None
-        return table.read().select(*ENRICHED_COLUMNS)
+        return self.spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
     def fingerprint(self) -> str:
         """Digest of the input files' listing and of the library version that reads them."""

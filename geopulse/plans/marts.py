@@ -28,7 +28,7 @@ from geopulse.sources.schemas import (
     USER_MART_COLUMNS,
     ZONE_MART_COLUMNS,
 )
-from geopulse.sources.sinks import VersionedTable, write_table
+from geopulse.sources.sinks import VersionedTable, read_marker, write_marker, write_table
 from geopulse.sources.workspace import table_dir
 
 log = logging.getLogger(__name__)
@@ -71,30 +71,22 @@ def publish_enriched(snapshot: Snapshot, path: str) -> dict:
     return counts
 
 
-def enriched_table(spark: SparkSession, folder: str, path: str | None = None) -> VersionedTable:
-    """The stored enriched message table of ``folder``: immutable versions plus a current marker."""
-    return VersionedTable(spark, _where(spark, folder, "enriched_messages", path))
-
-
-def publish_enriched_version(snapshot: Snapshot, table: VersionedTable) -> dict:
-    """Write a new current version of the enriched table, tagged with the inputs' fingerprint.
+def enriched_messages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Rebuild and overwrite the enriched message table; return it as stored.
 
-    A new version replaces the old one atomically (the marker moves only after
-    the write), and readers of an older version keep working.
+    The table records a fingerprint of its inputs (``_source.json``, ignored
+    by Parquet readers) so that marts and jobs can tell whether it is current.
     """
-    enriched, obs = _observed_enriched(snapshot)
-    table.commit(enriched, snapshot.fingerprint(), sort_by=["event_time", "message_id"])
-    counts = dict(obs.get)
-    log.info("enriched messages committed under %s; audit %s", table.root, counts)
-    return counts
+    s = Snapshot(spark, folder)
+    out = _where(spark, folder, "enriched_messages", path)
+    _publish_current(s, out)
+    return read_table(spark, out).select(*ENRICHED_COLUMNS)
 
 
-def enriched_messages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Rebuild the enriched message table and make it current; return it as stored."""
-    s = Snapshot(spark, folder)
-    table = enriched_table(spark, folder, path)
-    publish_enriched_version(s, table)
-    return table.read().select(*ENRICHED_COLUMNS)
+def _publish_current(s: Snapshot, out: str) -> None:
+    now = s.fingerprint()
+    publish_enriched(s, out)
+    write_marker(s.spark, out, now)
 
 
 def _user_mart_from(stored: DataFrame) -> DataFrame:
@@ -120,16 +112,16 @@ def _recommendations_from(
 
 
 def _stored_enriched(spark: SparkSession, s: Snapshot, folder: str, path: str | None) -> DataFrame:
-    """The stored enriched table, rebuilt unless its current version came from the current inputs.
+    """The stored enriched table, rebuilt unless it was written from the current inputs.
 
     The check compares a digest of the inputs' file names, sizes and
     modification times (a listing, no data read) with the one recorded when
-    the version was written.
+    the table was written.
     """
-    table = enriched_table(spark, folder, path)
-    if table.last_applied() != s.fingerprint():
-        publish_enriched_version(s, table)
-    return table.read()
+    out = _where(spark, folder, "enriched_messages", path)
+    if read_marker(spark, out) != s.fingerprint():
+        _publish_current(s, out)
+    return read_table(spark, out)
 
 
 def user_mart(spark: SparkSession, folder: str, path: str | None = None, enriched_path: str | None = None) -> DataFrame:
