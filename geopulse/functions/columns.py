@@ -74,6 +74,11 @@ def local_time(utc: Column | str, tz: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), col_of(tz), col_of(utc))
 
 
+def event_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a time (not shifted to any city's zone)."""
+    return F.to_date(col_of(ts))
+
+
 def indicator(cond: Column) -> Column:
     """1 when ``cond`` holds, 0 when it is false or NULL."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))

@@ -55,10 +55,16 @@ def clean_cities(raw: DataFrame, timezones: dict[str, str] | None = None) -> Dat
     )
 
 
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where every listed column (top-level or nested, such as ``event.x``) is non-NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def _message_candidates(events: DataFrame) -> DataFrame:
-    return of_type(events, MESSAGE).where(
-        F.col("event.message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    )
+    return drop_incomplete(of_type(events, MESSAGE), ["event.message_from", "lat", "lon"])
 
 
 def message_event_time() -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.columns import local_time
+from geopulse.functions.columns import event_day, local_time
 
 _LATEST_FIELDS = ("message_id", "event_time", "lat_msg", "lon_msg", "city_id", "city_name", "timezone")
 
@@ -74,7 +74,7 @@ def visits(enriched: DataFrame) -> DataFrame:
     the starts of earlier days.
     """
     rows = enriched.select(
-        "user_id", "event_time", "message_id", "city_name", "city_id", F.to_date("event_time").alias("day")
+        "user_id", "event_time", "message_id", "city_name", "city_id", event_day("event_time").alias("day")
     )
     in_day = Window.partitionBy("user_id", "day").orderBy(
         F.col("event_time").asc(), F.col("message_id").asc_nulls_first()
@@ -161,7 +161,7 @@ def city_transitions(visit_rows: DataFrame) -> DataFrame:
 def daily_presence(enriched: DataFrame) -> DataFrame:
     """Messages per user, UTC day and city; also keeps the day's last message time there."""
     return enriched.groupBy(
-        "user_id", F.to_date("event_time").alias("day"), "city_id", "city_name"
+        "user_id", event_day("event_time").alias("day"), "city_id", "city_name"
     ).agg(F.count(F.lit(1)).alias("messages"), F.max("event_time").alias("last_time"))
 
 

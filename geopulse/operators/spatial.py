@@ -383,10 +383,15 @@ def nearby_pairs(
         (F.col("k2") + F.col("n.dz")).alias("k2"),
     )
     dist = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
-    return (
+    candidates = (
         left.join(right, ["k0", "k1", "k2"], "inner")
         .where(F.col("user_left") < F.col("user_right"))
         .select("user_left", "user_right", dist.alias("distance_km"), "zone_id")
-        .where(F.col("distance_km") <= F.lit(float(radius_km)))
     )
+    return within_radius(candidates, radius_km)
+
+
+def within_radius(pairs: DataFrame, km: float = 1.0, distance: str = "distance_km") -> DataFrame:
+    """Pairs whose distance is at most ``km``, inclusive."""
+    return pairs.where(F.col(distance) <= F.lit(float(km)))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.columns import indicator
+from geopulse.functions.columns import event_day, indicator
 
 KINDS = (("message", "message"), ("reaction", "reaction"), ("subscription", "subscription"), ("user", "registration"))
 
@@ -29,11 +29,16 @@ def located_actions(reactions: DataFrame, subscriptions: DataFrame, latest: Data
     return actions.join(zones, "user_id", "inner").select("user_id", "event_time", "event_type", "zone_id")
 
 
+def as_activity(df: DataFrame, kind: str, zone: str = "zone_id") -> DataFrame:
+    """Shape rows as activity: (user_id, event_time, event_type = ``kind``, zone_id)."""
+    return df.select("user_id", "event_time", F.lit(kind).alias("event_type"), F.col(zone).alias("zone_id"))
+
+
 def zone_activity(enriched: DataFrame, regs: DataFrame, actions: DataFrame) -> DataFrame:
     """Messages, registrations and located actions as (user_id, event_time, event_type, zone_id)."""
     return (
-        enriched.select("user_id", "event_time", F.lit("message").alias("event_type"), F.col("city_id").alias("zone_id"))
-        .unionByName(regs.select("user_id", "event_time", F.lit("registration").alias("event_type"), "zone_id"))
+        as_activity(enriched, "message", "city_id")
+        .unionByName(as_activity(regs, "registration"))
         .unionByName(actions.select("user_id", "event_time", "event_type", "zone_id"))
     )
 
@@ -84,7 +89,7 @@ def zone_local_hour_activity(local: DataFrame) -> DataFrame:
 
 def city_daily_activity(enriched: DataFrame) -> DataFrame:
     """Messages and distinct senders per (city id, UTC day)."""
-    return enriched.groupBy("city_id", F.to_date("event_time").alias("day")).agg(
+    return enriched.groupBy("city_id", event_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("users")
     )
 
