@@ -163,9 +163,18 @@ def enriched_messages_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored messages with their city and the distance to its centre."""
+    """Stored messages with their city and the distance to its centre.
+
+    When the stored enriched table is current, its rows are placed again from
+    their coordinates (the same deterministic choice, now with the distance)
+    instead of re-reading the raw log.
+    """
     s = Snapshot(spark, folder)
-    return enrichment.nearest_city(s.events(), s.cities())
+    stored = s._stored_enriched()
+    if stored is None:
+        return enrichment.nearest_city(s.events(), s.cities())
+    placed = spatial.nearest_city_all_rows(stored.drop("city_id", "city_name", "timezone"), s.cities())
+    return placed.select("message_id", "user_id", "event_time", "city_id", "city_name", "timezone", "distance_km")
 
 
 def nearest_city_all_rows(spark: SparkSession, folder: str) -> DataFrame:
