@@ -45,15 +45,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.least(F.col("label"), F.coalesce(F.col("far"), F.col("label"))).alias("label")
         )
         nxt = hop.checkpoint()
-        changed = (
+        settled = (
             nxt.alias("n")
             .join(labels.alias("o"), "node")
             .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = nxt
-        if changed == 0:
+        if settled:
             return labels
 
 
