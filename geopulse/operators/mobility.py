@@ -6,8 +6,8 @@ task:
 
 * first and last message are grouped ``min``/``max`` over a struct, which
   pre-aggregates in every task before the shuffle;
-* visits use a two-level window: per (user, day) for the order within a day,
-  then per user over one summary row per active day;
+* visits use a two-level window: per (user, hour) for the order within an
+  hour, then per user over one summary row per active hour;
 * stays and home cities work on one row per (user, day, city), which is
   bounded by the calendar, not by the activity.
 
@@ -68,58 +68,61 @@ def visits(enriched: DataFrame) -> DataFrame:
     name is NULL, or when its own name is non-NULL and differs. Columns:
     user_id, visit_no (1, 2, ...), city_name, city_id, event_time.
 
-    Two-level plan: the previous row is found within (user, day) partitions;
-    the first row of a day looks up the last name of the user's previous
-    active day from a one-row-per-day summary, and visit numbers are offset by
-    the starts of earlier days.
+    Two-level plan over hour slots: the previous row is found within (user,
+    hour) partitions; the first row of an hour looks up the last name of the
+    user's previous active hour from a one-row-per-hour summary, and visit
+    numbers are offset by the starts of earlier hours. So even the busiest
+    account's trail is split into hour-sized tasks, while the per-user summary
+    stays bounded by the calendar.
     """
     rows = enriched.select(
-        "user_id", "event_time", "message_id", "city_name", "city_id", event_day("event_time").alias("day")
+        "user_id", "event_time", "message_id", "city_name", "city_id",
+        F.date_trunc("hour", "event_time").alias("slot"),
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy(
+    in_slot = Window.partitionBy("user_id", "slot").orderBy(
         F.col("event_time").asc(), F.col("message_id").asc_nulls_first()
     )
     local = rows.select(
         "*",
-        F.row_number().over(in_day).alias("pos"),
-        F.lag("city_name").over(in_day).alias("prev_name"),
+        F.row_number().over(in_slot).alias("pos"),
+        F.lag("city_name").over(in_slot).alias("prev_name"),
     ).withColumn(
         "local_start",
         F.col("prev_name").isNull()
         | (F.col("city_name").isNotNull() & (F.col("city_name") != F.col("prev_name"))),
     )
-    days = local.groupBy("user_id", "day").agg(
+    slots = local.groupBy("user_id", "slot").agg(
         F.max(F.struct(_trail_key().alias("k"), F.col("city_name").alias("n"))).alias("last"),
         F.min(F.struct(_trail_key().alias("k"), F.col("city_name").alias("n"))).alias("first"),
         F.count_if((F.col("pos") > 1) & F.col("local_start")).alias("later_starts"),
     )
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    prev_last = F.lag(F.col("last.n")).over(by_day)
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    prev_last = F.lag(F.col("last.n")).over(by_slot)
     first_name = F.col("first.n")
-    days = days.select(
+    slots = slots.select(
         "user_id",
-        "day",
+        "slot",
         (prev_last.isNull() | (first_name.isNotNull() & (first_name != prev_last))).alias("first_start"),
         "later_starts",
     ).select(
         "user_id",
-        "day",
+        "slot",
         "first_start",
         (
             F.sum(F.col("first_start").cast("long") + F.col("later_starts")).over(
-                by_day.rowsBetween(Window.unboundedPreceding, -1)
+                by_slot.rowsBetween(Window.unboundedPreceding, -1)
             )
         ).alias("offset"),
     )
     starts = (
-        local.join(days, ["user_id", "day"], "inner")
+        local.join(slots, ["user_id", "slot"], "inner")
         .where(F.when(F.col("pos") == 1, F.col("first_start")).otherwise(F.col("local_start")))
     )
     return starts.select(
         "user_id",
         (
             F.coalesce(F.col("offset"), F.lit(0))
-            + F.row_number().over(in_day)
+            + F.row_number().over(in_slot)
         ).cast("bigint").alias("visit_no"),
         "city_name",
         "city_id",

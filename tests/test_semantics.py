@@ -247,3 +247,26 @@ def test_city_text_file_reads_by_position(spark, tmp_path):
         (3, "perth", -31.95, 115.86, "Australia/Sydney"),
         (None, "Hobart", -42.88, 147.32, "Australia/Hobart"),
     ]
+
+
+def test_visits_match_a_plain_walk_across_hours(spark):
+    rng = random.Random(23)
+    rows = []
+    for u in ("u1", "u2", "u3"):
+        for n in range(150):
+            when = T(2022, 3, 1) + dt.timedelta(minutes=rng.randint(0, 3 * 24 * 60))
+            name = rng.choice(["A", "B", "C", None])
+            mid = None if n % 37 == 0 else str(rng.randint(1, 10**6))
+            rows.append((mid, u, when, 0.0, 0.0, {"A": 1, "B": 2, "C": 3, None: None}[name], name, "Australia/Sydney", None, None))
+    e = _enriched(spark, rows)
+    want = set()
+    for u in ("u1", "u2", "u3"):
+        trail = sorted((r for r in rows if r[1] == u), key=lambda r: (r[2], r[0] is not None, r[0] or ""))
+        prev, no = None, 0
+        for i, r in enumerate(trail):
+            if i == 0 or prev is None or (r[6] is not None and r[6] != prev):
+                no += 1
+                want.add((u, no, r[6], r[2]))
+            prev = r[6]
+    got = {(r.user_id, r.visit_no, r.city_name, r.event_time) for r in mobility.visits(e).collect()}
+    assert got == want
