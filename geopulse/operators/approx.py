@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,8 +123,14 @@ def message_hotspots(enriched: DataFrame, k: int = 24, seed: int = 7, max_iter:
     x, y, z = unit_xyz("lat_msg", "lon_msg")
     pts = enriched.select("user_id", "lat_msg", "lon_msg", "city_id", x.alias("x"), y.alias("y"), z.alias("z"))
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="hotspot_id").fit(vec)
-    assigned = model.transform(vec)
+    # k-means passes over its input once per iteration: keep the vectors
+    # (memory, spilling to disk) instead of recomputing the placement each time.
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="hotspot_id").fit(vec)
+    finally:
+        vec.unpersist()
+    assigned = model.transform(VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts))
     centres = model.clusterCenters()
     rows = [
         (i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(centres)
