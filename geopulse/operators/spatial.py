@@ -3,10 +3,11 @@
 Nearest city
     The city list is a small dimension. When it has at most
     ``max_inline_cities`` rows (a bound checked by fetching at most that many
-    plus one), it is inlined into the plan as a literal array and every message
-    takes ``array_min`` over (distance, city) structs: no join, no shuffle of
-    messages, and the work stays in the JVM. Beyond the bound an exact
-    shuffle-based search over 3-D grid cells takes over
+    plus one), it is inlined into the plan as constants: every message takes
+    the least squared chord to the cities, the first city in tie order that
+    reaches it, and the exact haversine distance to that city. No join, no
+    shuffle of messages, and the work is generated code. Beyond the bound an
+    exact shuffle-based search over 3-D grid cells takes over
     (``_nearest_by_cells``), so nothing unbounded is ever broadcast.
 
 Nearby users
@@ -133,7 +134,7 @@ def _tie_order(rows) -> list[int]:
     return sorted(range(len(rows)), key=lambda i: (rows[i]["id"] is None, rows[i]["id"] or 0, i))
 
 
-def _chord2(i: int, row) -> str:
+def _chord2(row) -> str:
     cx, cy, cz = _unit(float(row["lat"]), float(row["lng"]))
     return (
         f"((`_x` - {_sql_double(cx)}) * (`_x` - {_sql_double(cx)}) + (`_y` - {_sql_double(cy)}) * "
@@ -151,7 +152,7 @@ def with_nearest_index(messages: DataFrame, rows, lat: str, lon: str) -> DataFra
     """
     x, y, z = unit_xyz(F.col(lat), F.col(lon))
     unit = messages.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    chords = [_chord2(i, r) for i, r in enumerate(rows)]
+    chords = [_chord2(r) for r in rows]
     best = chords[0] if len(chords) == 1 else "least(" + ", ".join(chords) + ")"
     ranked = unit.select("*", F.expr(best).alias("_c2"))
     pick = "CASE " + " ".join(f"WHEN {chords[i]} = `_c2` THEN {i}" for i in _tie_order(rows)) + " END"
