@@ -225,20 +225,27 @@ def enriched_messages_incremental(spark: SparkSession, folder: str, root: str |
 
 
 def raw_events_partitioned(
-    spark: SparkSession, folder: str, path: str | None = None, files_per_partition: int = 4
+    spark: SparkSession, folder: str, path: str | None = None, rows_per_file: int = 5_000_000
 ) -> DataFrame:
     """Rewrite the log partitioned by event_type and UTC event_date; return it read back.
 
-    Rows are hash-spread over (type, day, salt) before the write so each
-    folder gets a few files written by a few tasks, however large a day is.
-    NULL types and dates land in the default partition and read back as NULL.
+    Each (type, day) folder is spread over ceil(rows / ``rows_per_file``) hash
+    buckets, counted first with a small aggregate, so files come out about the
+    same size whether a day is quiet or huge. NULL types and dates land in the
+    default partition and read back as NULL. A rerun replaces the folder.
     """
     s = Snapshot(spark, folder)
     out = _where(spark, folder, "raw_events_partitioned", path)
     rows = s.events().withColumn("event_date", F.to_date(action_time("event.datetime")))
-    salt = F.pmod(F.xxhash64("event_type", "lat", "lon", "event"), F.lit(files_per_partition))
-    rows = rows.repartition("event_type", "event_date", salt)
-    write_table(rows, out, partition_by=["event_type", "event_date"])
+    sizes = rows.groupBy(F.col("event_type").alias("_t"), F.col("event_date").alias("_d")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_b")
+    )
+    keyed = rows.join(
+        sizes, rows["event_type"].eqNullSafe(sizes["_t"]) & rows["event_date"].eqNullSafe(sizes["_d"]), "inner"
+    )
+    salt = F.pmod(F.xxhash64("event_type", "lat", "lon", "event"), F.col("_b"))
+    spread = keyed.repartition("event_type", "event_date", salt).select("event_type", "lat", "lon", "event", "event_date")
+    write_table(spread, out, partition_by=["event_type", "event_date"])
     schema = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType())])
     return spark.read.schema(schema).parquet(out).select("event_type", "lat", "lon", "event", "event_date")
 
