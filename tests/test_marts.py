@@ -82,3 +82,12 @@ def test_fingerprint_follows_the_files(spark):
     assert a == sinks.source_fingerprint(spark, [os.path.join(d, "t")])
     spark.range(4).write.mode("overwrite").parquet(os.path.join(d, "t"))
     assert a != sinks.source_fingerprint(spark, [os.path.join(d, "t")])
+
+
+def test_command_line_runs_a_job(spark):
+    from geopulse import cli
+
+    assert {"daily_mart_refresh", "zone_weekly", "streaming_contact_pairs"} <= set(cli.available_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "weekly")
+    assert cli.main(["zone_weekly", folder("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.zone_weekly(spark, folder("sf0.001")).count()
