@@ -61,9 +61,17 @@ def id_text(c: Column | str) -> Column:
     return col_of(c).try_cast("string")
 
 
+# A plain decimal number: optional sign, digits, optional fraction; blanks around.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
+
+
 def parse_decimal_comma(c: Column | str) -> Column:
-    """Degrees written with a decimal point or a decimal comma, else NULL."""
-    return F.translate(col_of(c), ",", ".").try_cast("double")
+    """Degrees written with a decimal point or a decimal comma, else NULL.
+
+    Only plain decimals count: 'NaN', 'Infinity' or exponents are not read.
+    """
+    text = F.translate(col_of(c), ",", ".")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def local_time(utc: Column | str, tz: Column | str) -> Column:

@@ -80,8 +80,10 @@ CITIES_CTE = f"""
 cities AS (
   SELECT * FROM (
     SELECT TRY_CAST(id AS INTEGER) AS id, city,
-           TRY_CAST(replace(lat, ',', '.') AS DOUBLE) AS lat,
-           TRY_CAST(replace(lng, ',', '.') AS DOUBLE) AS lng,
+           CASE WHEN regexp_matches(replace(lat, ',', '.'), '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$')
+                THEN TRY_CAST(replace(lat, ',', '.') AS DOUBLE) END AS lat,
+           CASE WHEN regexp_matches(replace(lng, ',', '.'), '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$')
+                THEN TRY_CAST(replace(lng, ',', '.') AS DOUBLE) END AS lng,
            {_TZ} AS timezone, idx
     FROM (SELECT *, row_number() OVER () AS idx FROM city_centres)
   ) WHERE lat IS NOT NULL AND lng IS NOT NULL

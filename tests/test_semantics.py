@@ -270,3 +270,12 @@ def test_visits_match_a_plain_walk_across_hours(spark):
             prev = r[6]
     got = {(r.user_id, r.visit_no, r.city_name, r.event_time) for r in mobility.visits(e).collect()}
     assert got == want
+
+
+def test_coordinates_must_be_plain_decimals(spark):
+    from geopulse.functions.columns import parse_decimal_comma
+
+    texts = ["-31,95", " 115.86 ", "abc", "", "NaN", "Infinity", "1e5", "-.5", "12.", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_decimal_comma("t")).collect()]
+    assert got == [-31.95, 115.86, None, None, None, None, None, -0.5, 12.0, None]
