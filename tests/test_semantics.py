@@ -66,7 +66,7 @@ def _enriched(spark, rows):
 
 
 def _trail(spark, cities_by_day, start=T(2022, 1, 1, 12)):
-    """One user's messages: for each day, the list of (city_id, name) visited in order."""
+    """One made-up user's messages: for each day, the list of (city_id, name) visited in order."""
     rows, n = [], 0
     for day, stops in enumerate(cities_by_day):
         for k, (cid, name) in enumerate(stops):
@@ -117,6 +117,7 @@ def _events(spark, rows):
     return spark.createDataFrame(rows, EVENTS)
 
 
+# The events, trails and messages below are made up for the tests.
 def _msg(mid, frm, to, when, lat=-33.87, lon=151.21, text="hi"):
     return ("message", lat, lon, (when, None, mid, frm, to, text, None, None, None))
 
