@@ -87,13 +87,14 @@ def _with_reason(rows: DataFrame) -> DataFrame:
 def rejected_messages(events: DataFrame, cities: DataFrame, max_inline_cities: int = MAX_INLINE_CITIES) -> DataFrame:
     """Every raw message that does not become an enriched row, with the reason.
 
-    Usable rows that lost the one-row-per-id rule are found as a multiset
-    difference (``exceptAll``) between all usable rows and the winners, so
-    repeated copies of a winner are rejected exactly once each and no group
-    (not even the NULL id) has to sit in one task.
+    Usable rows that lost the one-row-per-id rule: identical rows are first
+    collapsed with their count (pre-aggregated per task), the winner of each
+    id is a grouped ``min`` over those distinct rows, and every distinct row
+    contributes its copies minus one if it is the winner. No group (not even
+    the NULL id) has to sit in one task, and the placement runs once.
     """
     from geopulse.operators.enrichment import TIE_ORDER
-    from geopulse.operators.spatial import keep_nearest_per_id, nearest_city_all_rows
+    from geopulse.operators.spatial import nearest_city_all_rows
 
     raw = of_type(events, MESSAGE).withColumn("reason", row_level_reason())
     early = _with_reason(raw.where(F.col("reason").isNotNull()))
@@ -116,9 +117,25 @@ def rejected_messages(events: DataFrame, cities: DataFrame, max_inline_cities: i
         max_inline_cities=max_inline_cities,
     )
     order = [c if c not in ("message_to",) else "message_to_text" for c in TIE_ORDER]
-    winners = keep_nearest_per_id(placed, "message_key", order)
-    losers = placed.select(*fields).exceptAll(winners.select(*fields))
-    return early.unionByName(losers.withColumn("reason", F.lit("duplicate_id")))
+    # Identical rows collapse with their count, so the placement runs once and
+    # the per-id winner is chosen among distinct rows; a winner's extra copies
+    # and every other row of its id are the duplicates.
+    distinct = placed.groupBy(*placed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rank = F.struct(
+        F.col("distance_km").alias("_d"),
+        F.col("city_id").isNull().alias("_id_missing"),
+        F.col("city_id").alias("_cid"),
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        *[F.col(c).alias(f"_f{i}") for i, c in enumerate(fields)],
+    )
+    best = distinct.groupBy(F.col("message_key").alias("_k")).agg(F.min(rank).alias("_b"))
+    joined = distinct.join(best, distinct["message_key"].eqNullSafe(best["_k"]), "inner")
+    winner = F.lit(True)
+    for i, c in enumerate(fields):
+        winner = winner & F.col(c).eqNullSafe(F.col(f"_b._f{i}"))
+    copies = (F.col("_n") - winner.cast("long")).cast("int")
+    losers = joined.where(copies > 0).select(*fields, F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy"))
+    return early.unionByName(losers.select(*fields).withColumn("reason", F.lit("duplicate_id")))
 
 
 def duplicate_message_ids(events: DataFrame) -> DataFrame:
