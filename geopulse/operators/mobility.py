@@ -161,6 +161,29 @@ def city_transitions(visit_rows: DataFrame) -> DataFrame:
     )
 
 
+def monthly_zone_transitions(visit_rows: DataFrame) -> DataFrame:
+    """Moves between consecutive visits per month of arrival and (from, to) zone.
+
+    One row per (year, month, from_zone, to_zone) with the number of moves and
+    of distinct users; zones are city ids (NULL a value of its own). Like
+    ``city_transitions``, consecutive visits meet in an equi-join on
+    (user, visit_no + 1).
+    """
+    a = visit_rows.select("user_id", "visit_no", F.col("city_id").alias("from_zone"))
+    b = visit_rows.select(
+        "user_id",
+        (F.col("visit_no") - 1).alias("visit_no"),
+        F.col("city_id").alias("to_zone"),
+        F.year("event_time").alias("year"),
+        F.month("event_time").alias("month"),
+    )
+    return (
+        a.join(b, ["user_id", "visit_no"], "inner")
+        .groupBy("year", "month", "from_zone", "to_zone")
+        .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users"))
+    )
+
+
 def daily_presence(enriched: DataFrame) -> DataFrame:
     """Messages per user, UTC day and city; also keeps the day's last message time there."""
     return enriched.groupBy(

@@ -233,6 +233,11 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return mobility.city_transitions(visits(spark, folder))
 
 
+def monthly_zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between zones per month of arrival, from consecutive visits."""
+    return mobility.monthly_zone_transitions(visits(spark, folder))
+
+
 def daily_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per user, day and city."""
     return mobility.daily_presence(Snapshot(spark, folder).enriched()).drop("last_time")

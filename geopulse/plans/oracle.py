@@ -320,6 +320,12 @@ SELECT a.city_name AS from_city, b.city_name AS to_city, count(*) AS moves, coun
 FROM visits a JOIN visits b ON a.user_id = b.user_id AND b.visit_no = a.visit_no + 1
 GROUP BY ALL"""
 
+ORACLES["monthly_zone_transitions"] = BASE + "," + VISITS_CTE + """
+SELECT CAST(year(b.event_time) AS INTEGER) AS year, CAST(month(b.event_time) AS INTEGER) AS month,
+       a.city_id AS from_zone, b.city_id AS to_zone, count(*) AS moves, count(DISTINCT a.user_id) AS users
+FROM visits a JOIN visits b ON a.user_id = b.user_id AND b.visit_no = a.visit_no + 1
+GROUP BY ALL"""
+
 _STAYS = BASE + "," + _stays_cte(False)
 
 ORACLES["daily_presence"] = _STAYS + " SELECT user_id, day, city_id, city_name, messages FROM presence"
