@@ -76,13 +76,16 @@ _TZ = "CASE city " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in sorted(CITY_T
 
 MSG_TIME = f"coalesce({message_time_sql('event.datetime')}, {message_time_sql('event.message_ts')})"
 
+# A plain decimal number, as the city coordinates must be written.
+_DECIMAL = r"'^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$'"
+
 CITIES_CTE = f"""
 cities AS (
   SELECT * FROM (
     SELECT TRY_CAST(id AS INTEGER) AS id, city,
-           CASE WHEN regexp_matches(replace(lat, ',', '.'), '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$')
+           CASE WHEN regexp_matches(replace(lat, ',', '.'), {_DECIMAL})
                 THEN TRY_CAST(replace(lat, ',', '.') AS DOUBLE) END AS lat,
-           CASE WHEN regexp_matches(replace(lng, ',', '.'), '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$')
+           CASE WHEN regexp_matches(replace(lng, ',', '.'), {_DECIMAL})
                 THEN TRY_CAST(replace(lng, ',', '.') AS DOUBLE) END AS lng,
            {_TZ} AS timezone, idx
     FROM (SELECT *, row_number() OVER () AS idx FROM city_centres)
