@@ -280,3 +280,36 @@ def test_coordinates_must_be_plain_decimals(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_decimal_comma("t")).collect()]
     assert got == [-31.95, 115.86, None, None, None, None, None, -0.5, 12.0, None]
+
+
+def test_cell_cascade_matches_brute_force_worldwide(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(19)
+    n_cities = 400
+    clat = np.degrees(np.arcsin(rng.uniform(-1, 1, n_cities)))
+    clon = rng.uniform(-180, 180, n_cities)
+    clat[:3] = [89.9, -89.9, 0.0]
+    clon[:3] = [10.0, -170.0, 179.99]
+    rows = [(str(i + 1), f"C{i + 1}", repr(float(a)), repr(float(b))) for i, (a, b) in enumerate(zip(clat, clon))]
+    rows.append((str(n_cities + 1), "Twin", rows[5][2], rows[5][3]))
+    cities = extract.clean_cities(spark.createDataFrame(rows, "id string, city string, lat string, lng string"))
+    mlat = np.degrees(np.arcsin(rng.uniform(-1, 1, 1500)))
+    mlon = rng.uniform(-180, 180, 1500)
+    mlat[:4] = [89.99, -89.99, 0.5, float(clat[5])]
+    mlon[:4] = [0.0, 100.0, -179.999, float(clon[5])]
+    msgs = spark.createDataFrame([(str(i), float(a), float(b)) for i, (a, b) in enumerate(zip(mlat, mlon))],
+                                 "message_id string, lat_msg double, lon_msg double")
+    got = {r.message_id: (r.city_id, r.distance_km) for r in spatial.nearest_city_all_rows(msgs, cities, max_inline_cities=50).collect()}
+
+    lat_all = np.radians(np.append(clat, clat[5]))
+    lon_all = np.radians(np.append(clon, clon[5]))
+    for i, (a, b) in enumerate(zip(np.radians(mlat), np.radians(mlon))):
+        h = np.sin((lat_all - a) / 2) ** 2 + np.cos(a) * np.cos(lat_all) * np.sin((lon_all - b) / 2) ** 2
+        d = 2 * 6371.0 * np.arctan2(np.sqrt(np.minimum(h, 1)), np.sqrt(1 - np.minimum(h, 1)))
+        best = int(np.argmin(d))
+        cid, dist = got[str(i)]
+        assert math.isclose(dist, d[best], rel_tol=1e-9, abs_tol=1e-9)
+        if best == n_cities:
+            best = 5
+        assert cid == best + 1 or math.isclose(d[cid - 1], d[best], rel_tol=1e-12)
