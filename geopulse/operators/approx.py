@@ -48,7 +48,7 @@ def heavy_channels(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Per-channel counts are a grouped count (combined in every task before the
     shuffle); the total is summed from those counts, and only that one number
-    reaches the driver. Counts are exact, which is within any approximation
+    reaches the Spark driver. Counts are exact, which is within any approximation
     bound.
     """
     rows = events.where(F.col("event_type") == "subscription").select(
