@@ -21,7 +21,7 @@ BUCKETS = 8192
 #: N-grams added to what is found and expected of each bucket, so that rare n-grams say little.
 PRIOR = 10
 #: Documents scoring below this many nats per n-gram go.
-LEAST_SCORE = -0.06
+LEAST_SCORE = -0.08
 #: Documents with fewer words go.
 LEAST_WORDS = 50
 #: Documents with a larger percentage of words in repeated three-word windows go.
@@ -154,3 +154,9 @@ def mark_quality(
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
     )
     return scored.select(*(F.col(f"__own_{i}").alias(c) for i, c in enumerate(df.columns) if c not in added), *added)
+
+
+def keep_good(df: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows that :func:`mark_quality` keeps, with all columns as they were."""
+    own = df.select("*", F.struct("*").alias("__row"))
+    return mark_quality(own, trusted, text, key).where("kept").select("__row.*")

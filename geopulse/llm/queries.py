@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopulse.llm.exact_dedup import mark_copies
 from geopulse.llm.mixing import plan_mix
 from geopulse.llm.near_dedup import mark_near_copies
+from geopulse.llm.pieces import decode_texts, encode_texts
 from geopulse.llm.quality import mark_quality, trusted_sample
 
 
@@ -39,3 +43,21 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def piece_model(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again."""
+    model = piece_model()
+    decoded = decode_texts(encode_texts(documents(spark, folder).select("doc_id", "text"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        F.xxhash64("pieces").alias("pieces_digest"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
