@@ -28,7 +28,7 @@ def frequent_values(df: DataFrame, column: str, most: int = FREQUENT, counters:
     partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("g")).agg(
         F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("summary")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {most})").alias("top"))
+    merged = partial.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {most})").alias("top"))
     return merged.select(F.explode("top").alias("t")).where("t.count > 1").select(F.col("t.item").alias(column))
 
 

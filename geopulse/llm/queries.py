@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.llm.exact_dedup import mark_copies
+from geopulse.llm.language_id import identify_language, learn_languages
 from geopulse.llm.mixing import plan_mix
 from geopulse.llm.near_dedup import mark_near_copies
+from geopulse.llm.personal_data import ALWAYS, KINDS, find_personal_data
 from geopulse.llm.pieces import decode_texts, encode_texts
 from geopulse.llm.quality import mark_quality, trusted_sample
+from geopulse.llm.repeated_text import remove_repeated_text
+from geopulse.llm.token_counts import count_tokens
+from geopulse.llm.web_archive import capture_index, read_captures, write_archives
+from geopulse.sources.workspace import shared_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +68,73 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of each kind and the places of all spans."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    spans = F.col("personal_data")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(column: Column) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(joined(F.filter(spans, lambda s: s.kind.isin(*ALWAYS))).cast("binary"), 256).alias("base_sha256"),
+        joined(spans).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, as one ordered capture index.
+
+    The pages carry no capture time; their number stands in for it, in seconds.
+    """
+    path = f"{shared_dir(spark)}/llm/archives-{uuid.uuid4().hex}"
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    write_archives(pages, path, F.timestamp_seconds("page_id"))
+    return capture_index(read_captures(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512.
+
+    Each call starts a cache of its own, so that the result rests on these
+    documents alone; a job that runs again passes the path of its cache to
+    :func:`~geopulse.llm.token_counts.count_tokens`.
+    """
+    cache = f"{shared_dir(spark)}/llm/token-counts-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(documents(spark, folder), tokenizer, cache).select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the bytes of strings that occur elsewhere too."""
+    cut = remove_repeated_text(documents(spark, folder).select("doc_id", "text"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    docs = documents(spark, folder).select("doc_id", "text", "lang").withColumn("held_out", fold == 0)
+    languages, weights = learn_languages(docs.where("NOT held_out"))
+    return identify_language(docs, languages, weights).select("doc_id", "held_out", "lang_pred", "score")
