@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.columns import id_text, local_time, ordered_pair
 from geopulse.functions.geo import haversine_km
 from geopulse.operators.extract import MESSAGE, SUBSCRIPTION, of_type
+from geopulse.operators.joins import join_on_hot_keys
 from geopulse.operators.spatial import nearby_pairs
 
 # Upper bound on pairs one join task builds for a single channel.
@@ -70,7 +71,7 @@ def shared_channel_pairs(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK)
     sizes = edges.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n")).select(
         "channel_id", F.ceil(F.col("n") / F.lit(width)).cast("int").alias("b")
     )
-    sized = edges.join(sizes, "channel_id", "inner").select(
+    sized = join_on_hot_keys(edges, sizes, ["channel_id"]).select(
         "channel_id", "user_id", "b", F.pmod(F.xxhash64("user_id"), F.col("b")).cast("int").alias("k")
     )
     left = sized.select(

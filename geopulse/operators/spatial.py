@@ -263,21 +263,40 @@ def _nearest_by_cells(messages: DataFrame, cities: DataFrame, lat: str, lon: str
     )
 
 
+def _distances_by_parts(messages: DataFrame, cities: DataFrame, most: int) -> DataFrame:
+    parts = -(-cities.count() // most)
+    listed = (
+        cities.withColumn("part", F.pmod(F.xxhash64("id", "city", "lat", "lng"), F.lit(parts)).cast("int"))
+        .groupBy("part")
+        .agg(F.collect_list(F.struct("id", "city", "lat", "lng")).alias("cities"))
+    )
+    own = ["message_id", "user_id", "event_time", "lat_msg", "lon_msg"]
+    return (
+        messages.select(*own, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        .join(listed, "part")
+        .select(*own, F.explode("cities").alias("c"))
+        .select(
+            *own,
+            F.col("c.id").cast("int").alias("city_id"),
+            F.col("c.city").alias("city_name"),
+            haversine_km("lat_msg", "lon_msg", "c.lat", "c.lng").alias("distance_km"),
+        )
+    )
+
+
 def message_city_distances(
     messages: DataFrame, cities: DataFrame, max_inline_cities: int = MAX_INLINE_CITIES
 ) -> DataFrame:
     """Every message row against every city: the full distance table.
 
-    The output is messages x cities by definition, so the city list must be
-    small: it is inlined (bounded as above) and exploded per message, which
-    keeps the work in one narrow stage. A larger list is refused rather than
-    silently producing a quadratic table.
+    The output is messages x cities by definition. A small city list is inlined
+    (bounded as above) and exploded per message, which keeps the work in one
+    narrow stage. A larger list is cut into parts of that size, and every message
+    meets each part.
     """
     rows = _inline_cities(cities, max_inline_cities)
     if rows is None:
-        raise ValueError(
-            f"the full distance table needs a city list of at most {max_inline_cities} rows"
-        )
+        return _distances_by_parts(messages, cities, max_inline_cities)
     if not rows:
         return messages.where(F.lit(False)).select(
             "message_id", "user_id", "event_time", "lat_msg", "lon_msg",

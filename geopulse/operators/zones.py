@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.columns import event_day, indicator
+from geopulse.operators.joins import join_on_hot_keys
 
 KINDS = (("message", "message"), ("reaction", "reaction"), ("subscription", "subscription"), ("user", "registration"))
 
@@ -26,7 +27,7 @@ def located_actions(reactions: DataFrame, subscriptions: DataFrame, latest: Data
         subscriptions.select("user_id", "event_time", F.lit("subscription").alias("event_type"))
     )
     zones = latest.where(F.col("city_id").isNotNull()).select("user_id", F.col("city_id").alias("zone_id"))
-    return actions.join(zones, "user_id", "inner").select("user_id", "event_time", "event_type", "zone_id")
+    return join_on_hot_keys(actions, zones, ["user_id"]).select("user_id", "event_time", "event_type", "zone_id")
 
 
 def as_activity(df: DataFrame, kind: str, zone: str = "zone_id") -> DataFrame:

@@ -28,7 +28,7 @@ from geopulse.sources.schemas import (
     USER_MART_COLUMNS,
     ZONE_MART_COLUMNS,
 )
-from geopulse.sources.sinks import VersionedTable, read_marker, write_marker, write_table
+from geopulse.sources.sinks import VersionedTable, read_marker, source_fingerprint, write_marker, write_table
 from geopulse.sources.workspace import table_dir
 
 log = logging.getLogger(__name__)
@@ -215,12 +215,14 @@ def enriched_messages_incremental(spark: SparkSession, folder: str, root: str |
     cities = s.cities()
     deliveries = [("geo_events", s.events), ("late_events", s.late_events)]
     for name, load in deliveries:
-        if name in table.applied():
+        # a delivery is known by its files, so a new one under the same name is merged as well
+        delivery = f"{name} {source_fingerprint(spark, [os.path.join(folder, name + '.parquet')])}"
+        if delivery in table.applied():
             continue
         placed = enrichment.placed_messages(load(), cities)
         if table.current_version() is not None:
             placed = table.read().unionByName(placed)
-        table.commit(enrichment.nearest_per_message(placed), name, sort_by=["event_time", "message_id"])
+        table.commit(enrichment.nearest_per_message(placed), delivery, sort_by=["event_time", "message_id"])
     return table.read().select(*ENRICHED_COLUMNS)
 
 
