@@ -27,17 +27,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_on_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join whose hot keys Spark can split over several tasks.
-
-    Adaptive execution splits a large partition only if both sides were
-    shuffled for the join itself. A table that was just grouped by the join
-    keys is not shuffled again, so a digest of the keys joins as a further key.
-    """
-    digest = F.xxhash64(*keys, F.lit("join"))
-    joined = left.withColumn("__key_digest", digest).join(
-        right.withColumn("__key_digest", digest), [*keys, "__key_digest"], how
-    )
-    return joined.drop("__key_digest")

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import WHITE_SPACE, join_on_hot_keys, stored, text_of
+from geopulse.llm.common import WHITE_SPACE, stored, text_of
+from geopulse.operators.joins import join_on_hot_keys
 
 #: Documents that one task settles at a time, about.
 GROUP = 20_000

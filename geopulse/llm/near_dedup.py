@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import join_on_hot_keys, stored, text_of
+from geopulse.llm.common import stored, text_of
 from geopulse.operators.graph import connected_components
+from geopulse.operators.joins import join_on_hot_keys
 
 #: Words of a shingle.
 SHINGLE = 4

@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import join_on_hot_keys, stored, text_of
+from geopulse.llm.common import stored, text_of
+from geopulse.operators.joins import join_on_hot_keys
 
-#: Bytes of a repeated string.
+#: Bytes of a repeated string; at most 65,536.
 LENGTH = 400
-#: Bytes that are hashed at a time; strings on the border are seen from one side only.
+#: Bytes that are hashed at a time, at most about twice as many.
 BLOCK = 1 << 20
 #: Bits of a position inside a block.
 PLACE = np.uint64(24)
@@ -50,8 +51,8 @@ def powers(base: int, n: int) -> np.ndarray:
 class Hashes:
     """Hashes of any slice of a block of bytes, from running sums."""
 
-    up = [powers(b, BLOCK + LENGTH * 4) for b in BASES]
-    down = [powers(pow(b, -1, 2**64), BLOCK + LENGTH * 4) for b in BASES]
+    up = [powers(b, 2 * BLOCK + (1 << 16)) for b in BASES]
+    down = [powers(pow(b, -1, 2**64), 2 * BLOCK + (1 << 16)) for b in BASES]
 
     def __init__(self, block: np.ndarray):
         self.sums = [
@@ -75,30 +76,49 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(x) - width + 1], ahead[width - 1 : len(x)])
 
 
-def runs(text: bytes, length: int, digit: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of suffixes of ``text`` that share a digit.
+def pieces_of(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """The texts (number, offset, bytes) in lists of up to about two blocks; long ones overlap so that no string is lost."""
+    part, size = [], 0
+    for number, text in enumerate(texts):
+        for offset in range(0, len(text) - length + 1, BLOCK):
+            part.append((number, offset, text[offset : offset + BLOCK + length - 1]))
+            size += len(part[-1][2])
+            if size > BLOCK:
+                yield part
+                part, size = [], 0
+    if part:
+        yield part
+
+
+def runs(texts: list[bytes], length: int, digit: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of suffixes of ``texts`` that share a digit; many short texts are hashed together.
 
     Yields arrays: hash of the digit, hash of the run with its place around the
-    digit (two parts), first and last start of its suffixes.
+    digit (two parts), number of the text, first and last start of its suffixes.
     """
-    whole = np.frombuffer(text, np.uint8)
-    for offset in range(0, len(whole) - length + 1, BLOCK):
-        block = whole[offset : offset + BLOCK + length - 1]
-        hashes, width = Hashes(block), length - digit + 1
-        places = np.arange(len(block) - digit + 1)
-        values = hashes.of(0, slice(0, len(places)), slice(digit, None)) if digit < length else None
-        if values is None:
+    for part in pieces_of(texts, length):
+        block = np.frombuffer(b"".join([p[2] for p in part]), np.uint8)
+        ends = np.cumsum([len(p[2]) for p in part])
+        hashes, places = Hashes(block), np.arange(len(block) - digit + 1)
+        if digit == length:
             chosen = places
         else:  # of equal hashes the last one counts
-            keyed = (values >> PLACE << PLACE) | ((np.uint64(1) << PLACE) - np.uint64(1) - places.astype(np.uint64))
-            least = sliding_minimum(keyed, width) & ((np.uint64(1) << PLACE) - np.uint64(1))
-            chosen = ((1 << int(PLACE)) - 1 - least.astype(np.int64)).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+            low = (np.uint64(1) << PLACE) - np.uint64(1)
+            values = hashes.of(0, slice(0, len(places)), slice(digit, None))
+            least = sliding_minimum((values >> PLACE << PLACE) | (low - places.astype(np.uint64)), length - digit + 1)
+            chosen = (low - (least & low)).astype(np.int64)
+        owner = np.repeat(np.arange(len(part)), np.diff(ends, prepend=0))[: len(chosen)]
+        inside = np.arange(len(chosen)) + length <= ends[owner]  # strings that do not reach into the next text
+        change = (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
+        first = np.flatnonzero(np.concatenate([[True], change]))
         last = np.append(first[1:], len(chosen)) - 1
-        at = chosen[first]
+        first, last = first[inside[first]], last[inside[first]]
+        at, owner = chosen[first], owner[first]
         shape = ((at - first) * (length + 1) + (last - first)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         a, b = (hashes.of(k, first, last + length) ^ shape for k in (0, 1))
-        yield hashes.of(0, at, at + digit), a, b, first + offset, last + offset
+        shift = np.array([p[1] for p in part]) - np.append(0, ends[:-1])
+        number = np.array([p[0] for p in part])[owner]
+        yield hashes.of(0, at, at + digit), a, b, number, first + shift[owner], last + shift[owner]
 
 
 def digits_of(length: int) -> list[int]:
@@ -115,13 +135,11 @@ def runs_of(rows: DataFrame, length: int, digit: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, base, text in zip(*(batch[c] for c in ("doc", "base", "bytes"))):
-                start = base.as_py()
-                for digits, a, b, first, last in runs(text.as_py(), length, digit):
-                    columns = [pa.array([doc.as_py()] * len(a), pa.binary()), np.full(len(a), start, np.int32)]
-                    columns += [x.view(np.int64) for x in (digits, a, b)]
-                    columns += [(x + start).astype(np.int32) for x in (first, last)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RUN.split(", ")])
+            base = batch["base"].to_numpy()
+            for digits, a, b, number, first, last in runs(batch["bytes"].to_pylist(), length, digit):
+                columns = [batch["doc"].take(pa.array(number)), base[number], *(x.view(np.int64) for x in (digits, a, b))]
+                columns += [(x + base[number]).astype(np.int32) for x in (first, last)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RUN.split(", ")])
 
     return rows.where(F.length("bytes") >= length).select("doc", "base", "bytes").mapInArrow(scan, RUN)
 

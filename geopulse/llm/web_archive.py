@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import join_on_hot_keys, stored, text_of
+from geopulse.llm.common import stored, text_of
+from geopulse.operators.joins import join_on_hot_keys
 
 #: Pages in an archive file, at most.
 PAGES_PER_FILE = 5000

@@ -47,8 +47,14 @@ def test_empty_table(spark):
 
 
 def test_blocks_cover_every_string_once_and_alike(monkeypatch):
-    text = bytes(np.random.default_rng(3).integers(97, 100, 1000, dtype=np.uint8))
-    whole = {(d, f + i) for d, _, _, first, last in repeated_text.runs(text, 40, 12) for d, f, n in zip(d, first, last - first + 1) for i in range(n)}
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.integers(97, 100, n, dtype=np.uint8)) for n in (1000, 39, 40, 0, 95, 300)]
+
+    def strings():
+        found = repeated_text.runs(texts, 40, 12)
+        return [(d, t, f + i) for r in found for d, t, f, l in zip(r[0], *r[3:]) for i in range(l - f + 1)]
+
+    whole = strings()
     monkeypatch.setattr(repeated_text, "BLOCK", 100)
-    parts = [(d, f + i) for d, _, _, first, last in repeated_text.runs(text, 40, 12) for d, f, n in zip(d, first, last - first + 1) for i in range(n)]
-    assert len(parts) == 961 and set(parts) == whole
+    parts = strings()
+    assert len(parts) == len(whole) == 961 + 1 + 56 + 261 and set(parts) == set(whole)
