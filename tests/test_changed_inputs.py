@@ -31,8 +31,8 @@ def test_a_second_delivery_of_the_same_name_is_merged(spark, inputs):
     shutil.move(f"{inputs}/late_events.parquet", f"{inputs}/old.parquet")
     shutil.copytree(f"{inputs}/new", f"{inputs}/late_events.parquet")
     after = marts.enriched_messages_incremental(spark, inputs).collect()
-    added = [r for r in after if r.message_id is not None and int(r.message_id) >= 10**12]
-    assert added and len(after) == len(before) + len(added)
+    added = {r.message_id for r in after} - {r.message_id for r in before}
+    assert added and set(before) < set(after) and len(after) == len(before) + len(added)
     assert_same_rows(marts.enriched_messages_incremental(spark, inputs).collect(), after)
 
 
