@@ -86,7 +86,7 @@ class TokenCounter:
         if self.size > REMEMBERED:
             self.known.clear()
             self.size = 0
-        new = list(set(chain.from_iterable(words for _, words in part)) - self.known.keys())
+        new = [w for w in set(chain.from_iterable(words for _, words in part)) if w not in self.known]
         self.known.update(zip(new, self.encoded(new)))
         self.size += sum(map(len, new))
         for i, words in part:
