@@ -169,7 +169,9 @@ class Pieces:
         for text in texts:
             new.update(dict.fromkeys(WORD.findall(self.prefix + text.replace(BLANK, " "))))
         part, size = [], 0
-        for word in new.keys() - self.words.keys():
+        for word in new:
+            if word in self.words:
+                continue
             part.append(word)
             size += len(word)
             if size > INDEXED:
