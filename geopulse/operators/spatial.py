@@ -6,9 +6,9 @@ Nearest city
     plus one), it is inlined into the plan as constants: every message takes
     the least squared chord to the cities, the first city in tie order that
     reaches it, and the exact haversine distance to that city. No join, no
-    shuffle of messages, and the work is generated code. Beyond the bound an
-    exact shuffle-based search over 3-D grid cells takes over
-    (``_nearest_by_cells``), so nothing unbounded is ever broadcast.
+    shuffle of messages, and the work is generated code. For a longer list the
+    cities that can be nearest are listed for each cell of a grid, and a message
+    joins the list of its cell. Both give the same city, in batches and streams.
 
 Nearby users
     ``nearby_pairs`` is a distance join: positions go to 3-D cubes whose side
@@ -20,16 +20,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.geo import chord_for_km, haversine_km, unit_xyz
+from geopulse.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_xyz
+from geopulse.sources.workspace import ensure_checkpoint_dir
 
-# Most city rows inlined into a plan; larger lists take the shuffle path.
+# Most city rows inlined into a plan; longer lists are joined by grid cell.
 MAX_INLINE_CITIES = 2048
 
-_CITY_FIELDS = ("city_id", "city_name", "timezone", "city_lat", "city_lng")
-
 
 def _inline_cities(cities: DataFrame, limit: int) -> list | None:
     """The city rows if there are at most ``limit`` of them, else None."""
@@ -52,16 +51,6 @@ def _city_literal(rows) -> Column:
     return F.array(*structs)
 
 
-def _rank(distance: Column, city_id: Column, idx: Column) -> Column:
-    """Order of candidate cities: distance, then smaller id (NULL ids last)."""
-    return F.struct(
-        distance.alias("distance_km"),
-        city_id.isNull().alias("id_missing"),
-        city_id.alias("city_id"),
-        idx.alias("idx"),
-    )
-
-
 def nearest_city_all_rows(
     messages: DataFrame,
     cities: DataFrame,
@@ -175,91 +164,67 @@ def _neighbours() -> Column:
     )
 
 
-def _nearest_by_cells(messages: DataFrame, cities: DataFrame, lat: str, lon: str) -> DataFrame:
-    """Exact nearest city for a city list too large to inline.
-
-    Cascade over cube sizes on the unit sphere, small to large. At each level
-    a message is compared with the cities in its 27 neighbouring cubes; if the
-    best has a chord shorter than the cube side, no city outside those cubes
-    can be as near, so the answer is final. Unresolved messages move to the
-    next, doubled, size; the last level (side > 2) holds every city. Only the
-    still-unresolved rows and the city cells are shuffled at each level.
+def candidates_by_cell(cities: DataFrame) -> tuple[DataFrame, float]:
+    """For every cell of a grid over the globe, the cities that are nearest to some point in it.
+
+    Returns the table (``_row``, ``_col``, ``_cities``) and the side of a cell in
+    degrees. No point of a cell is farther than its radius from the centre, so
+    its nearest city lies within the distance from the centre to the city nearest
+    there plus twice that radius. Cells are cut into 16 and their lists thinned
+    again until there are twice as many cells as cities.
     """
-    from geopulse.sources.workspace import ensure_checkpoint_dir
-
-    spark = messages.sparkSession
-    ensure_checkpoint_dir(spark)
-    keyed = messages.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    cx, cy, cz = unit_xyz(F.col("lat"), F.col("lng"))
-    city_pts = cities.select(
-        F.col("id").alias("city_id"),
-        F.col("city").alias("city_name"),
-        "timezone",
-        F.col("lat").alias("city_lat"),
-        F.col("lng").alias("city_lng"),
-        F.xxhash64("id", "city", "lat", "lng").alias("idx"),
-        cx.alias("cx"),
-        cy.alias("cy"),
-        cz.alias("cz"),
+    points = cities.groupBy("lat", "lng").agg(
+        F.min(F.struct(F.col("id").isNull().alias("id_missing"), F.col("id").cast("int").alias("city_id"), "city", "timezone")).alias("c")
     )
-    pending = keyed.select("_row", F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
-    side = chord_for_km(25.0)
-    resolved = []
-    while True:
-        last = side > 2.0
-        ccell = _cells(F.col("cx"), F.col("cy"), F.col("cz"), side)
-        city_cells = city_pts.select(
-            *_CITY_FIELDS, "idx", F.explode(_neighbours()).alias("n"), *[c.alias(f"k{i}") for i, c in enumerate(ccell)]
-        ).select(
-            *_CITY_FIELDS,
-            "idx",
-            (F.col("k0") + F.col("n.dx")).alias("k0"),
-            (F.col("k1") + F.col("n.dy")).alias("k1"),
-            (F.col("k2") + F.col("n.dz")).alias("k2"),
+    cuts = max(0, math.ceil(math.log(max(points.count(), 1) / 4, 16)))
+    side = 90.0
+    found = points.withColumn("_row", F.explode(F.array(*map(F.lit, range(2))))).withColumn(
+        "_col", F.explode(F.array(*map(F.lit, range(4))))
+    )
+    for cut in range(cuts + 1):
+        if cut:
+            side /= 4
+            quarters = F.array(*map(F.lit, range(4)))
+            found = found.withColumn("a", F.explode(quarters)).withColumn("b", F.explode(quarters))
+            found = found.select("lat", "lng", "c", (F.col("_row") * 4 + F.col("a")).alias("_row"), (F.col("_col") * 4 + F.col("b")).alias("_col"))
+        middle = (F.col("_row") + 0.5) * side - 90, (F.col("_col") + 0.5) * side - 180
+        reach = 2 * EARTH_RADIUS_KM * math.radians(side / math.sqrt(2)) + 1e-6
+        found = (
+            found.withColumn("far", haversine_km(*middle, "lat", "lng"))
+            .withColumn("least", F.min("far").over(Window.partitionBy("_row", "_col")))
+            .where(F.col("far") <= F.col("least") + reach)
+            .drop("far", "least")
         )
-        px, py, pz = unit_xyz(F.col("_lat"), F.col("_lon"))
-        mcell = _cells(px, py, pz, side)
-        probe = pending.select("*", *[c.alias(f"k{i}") for i, c in enumerate(mcell)])
-        best = (
-            probe.join(city_cells, ["k0", "k1", "k2"], "left")
-            .groupBy("_row", "_lat", "_lon")
-            .agg(
-                F.min(
-                    F.when(
-                        F.col("idx").isNotNull(),
-                        F.struct(
-                            _rank(
-                                haversine_km("_lat", "_lon", "city_lat", "city_lng"),
-                                F.col("city_id"),
-                                F.col("idx"),
-                            ).alias("r"),
-                            *[F.col(c) for c in _CITY_FIELDS],
-                        ),
-                    )
-                ).alias("b")
-            )
-            .checkpoint()
+    lists = found.groupBy("_row", "_col").agg(F.collect_list(F.struct("lat", "lng", "c.*")).alias("_cities"))
+    return lists, side
+
+
+def _nearest_by_cells(messages: DataFrame, cities: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Nearest city for a list too large to inline: each message meets the candidates of its own cell.
+
+    One equi-join without state, so it serves batches and streams alike. The
+    candidates are computed once, from the city list alone.
+    """
+    ensure_checkpoint_dir(messages.sparkSession)
+    lookup, side = candidates_by_cell(cities)
+    x, y, z = unit_xyz(F.col(lat), F.col(lon))
+    row = F.least(F.floor((F.degrees(F.asin(z)) + 90) / side), F.lit(round(180 / side) - 1)).cast("int")
+    col = F.least(F.floor((F.degrees(F.atan2(y, x)) + 180) / side), F.lit(round(360 / side) - 1)).cast("int")
+    nearest = F.array_min(
+        F.transform(
+            "_cities",
+            lambda c: F.struct(
+                haversine_km(F.col(lat), F.col(lon), c.lat, c.lng).alias("distance_km"),
+                c.id_missing.alias("id_missing"), c.city_id.alias("city_id"), c.city.alias("city_name"), c.timezone.alias("timezone"),
+            ),
         )
-        chord = 2.0 * F.sin(best["b.r.distance_km"] / F.lit(2.0 * 6371.0))
-        done = best.where(F.lit(last) | (best["b"].isNotNull() & (chord < F.lit(side))))
-        resolved.append(done.select("_row", "b"))
-        if last:
-            break
-        pending = best.where(~(best["b"].isNotNull() & (chord < F.lit(side)))).select("_row", "_lat", "_lon")
-        side *= 2.0
-    found = resolved[0]
-    for part in resolved[1:]:
-        found = found.unionByName(part)
+    )
     return (
-        keyed.join(found, "_row", "inner")
-        .where(F.col("b").isNotNull())
-        .select(
-            *[c for c in keyed.columns if c != "_row"],
-            F.col("b.city_id").alias("city_id"),
-            F.col("b.city_name").alias("city_name"),
-            F.col("b.timezone").alias("timezone"),
-            F.col("b.r.distance_km").alias("distance_km"),
-        )
+        messages.withColumn("_row", row)
+        .withColumn("_col", col)
+        .join(lookup.checkpoint(), ["_row", "_col"], "left")
+        .withColumn("_city", nearest)
+        .select(*[F.col(f"`{c}`") for c in messages.columns], *[f"_city.{c}" for c in ("city_id", "city_name", "timezone", "distance_km")])
     )
 
 

@@ -282,11 +282,11 @@ def test_coordinates_must_be_plain_decimals(spark):
     assert got == [-31.95, 115.86, None, None, None, None, None, -0.5, 12.0, None]
 
 
-def test_cell_cascade_matches_brute_force_worldwide(spark):
+def test_long_city_list_matches_brute_force_worldwide(spark):
     import numpy as np
 
     rng = np.random.default_rng(19)
-    n_cities = 400
+    n_cities = 3000
     clat = np.degrees(np.arcsin(rng.uniform(-1, 1, n_cities)))
     clon = rng.uniform(-180, 180, n_cities)
     clat[:3] = [89.9, -89.9, 0.0]
@@ -300,7 +300,7 @@ def test_cell_cascade_matches_brute_force_worldwide(spark):
     mlon[:4] = [0.0, 100.0, -179.999, float(clon[5])]
     msgs = spark.createDataFrame([(str(i), float(a), float(b)) for i, (a, b) in enumerate(zip(mlat, mlon))],
                                  "message_id string, lat_msg double, lon_msg double")
-    got = {r.message_id: (r.city_id, r.distance_km) for r in spatial.nearest_city_all_rows(msgs, cities, max_inline_cities=50).collect()}
+    got = {r.message_id: (r.city_id, r.distance_km) for r in spatial.nearest_city_all_rows(msgs, cities).collect()}
 
     lat_all = np.radians(np.append(clat, clat[5]))
     lon_all = np.radians(np.append(clon, clon[5]))
