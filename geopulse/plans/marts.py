@@ -42,7 +42,8 @@ def _observed_enriched(snapshot: Snapshot) -> tuple[DataFrame, Observation]:
     """The enriched messages, with the audit counts observed on the log side of the plan.
 
     The candidate and untimed counts are collected while the table is
-    written, so they cost no extra scan.
+    written, so they cost no extra scan. They are taken after the filters, which
+    thus still reach the scan.
     """
     obs = Observation("message_audit")
     candidate = (
@@ -51,10 +52,10 @@ def _observed_enriched(snapshot: Snapshot) -> tuple[DataFrame, Observation]:
         & F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
     )
-    watched = snapshot.events().observe(
+    watched = snapshot.events().where(candidate).observe(
         obs,
-        F.count_if(candidate).alias("candidate_messages"),
-        F.count_if(candidate & message_time_of("event.datetime", "event.message_ts").isNull()).alias("untimed_messages"),
+        F.count(F.lit(1)).alias("candidate_messages"),
+        F.count_if(message_time_of("event.datetime", "event.message_ts").isNull()).alias("untimed_messages"),
     )
     return enrichment.enriched_messages(watched, snapshot.cities()), obs
 
@@ -150,7 +151,11 @@ def friend_recommendations(
     radius_km: float = 1.0,
     at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Build the recommendations from the stored enriched table and the raw log; overwrite them."""
+    """Build the recommendations from the stored enriched table and the raw log; overwrite them.
+
+    They are stamped with ``at``, by default the instant of this call.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
     s = Snapshot(spark, folder)
     stored = _stored_enriched(spark, s, folder, enriched_path)
     out = _where(spark, folder, "friend_recommendations", path)
@@ -234,7 +239,8 @@ def raw_events_partitioned(
     Each (type, day) folder is spread over ceil(rows / ``rows_per_file``) hash
     buckets, counted first with a small aggregate, so files come out about the
     same size whether a day is quiet or huge. NULL types and dates land in the
-    default partition and read back as NULL. A rerun replaces the folder.
+    default partition, and so do empty types; the files therefore keep the type as
+    it was in ``stated_type``. A rerun replaces the folder.
     """
     s = Snapshot(spark, folder)
     out = _where(spark, folder, "raw_events_partitioned", path)
@@ -246,10 +252,13 @@ def raw_events_partitioned(
         sizes, rows["event_type"].eqNullSafe(sizes["_t"]) & rows["event_date"].eqNullSafe(sizes["_d"]), "inner"
     )
     salt = F.pmod(F.xxhash64("event_type", "lat", "lon", "event"), F.col("_b"))
-    spread = keyed.repartition("event_type", "event_date", salt).select("event_type", "lat", "lon", "event", "event_date")
+    spread = keyed.repartition("event_type", "event_date", salt).select(
+        "event_type", "lat", "lon", "event", "event_date", F.col("event_type").alias("stated_type")
+    )
     write_table(spread, out, partition_by=["event_type", "event_date"])
-    schema = T.StructType(EVENTS.fields + [T.StructField("event_date", T.DateType())])
-    return spark.read.schema(schema).parquet(out).select("event_type", "lat", "lon", "event", "event_date")
+    schema = T.StructType(EVENTS.fields + [T.StructField("stated_type", T.StringType()), T.StructField("event_date", T.DateType())])
+    stored = spark.read.schema(schema).parquet(out)
+    return stored.select(F.col("stated_type").alias("event_type"), "lat", "lon", "event", "event_date")
 
 
 def deduplicated_events(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

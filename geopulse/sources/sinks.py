@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` (overwrite is atomic per job commit).
+    """Replace the Parquet table at ``path``.
+
+    The old table is deleted first, so a write that fails leaves none; run it again.
 
     ``sort_by`` stores rows in that global order (a range shuffle); use it
     only where readers rely on the order.

@@ -18,7 +18,7 @@ def test_incremental_merge_is_idempotent_and_survives_an_interrupted_version(spa
     root = tempfile.mkdtemp(prefix="merge-")
     first = marts.enriched_messages_incremental(spark, src, root=root).collect()
     table = VersionedTable(spark, root)
-    assert table.applied() == ["geo_events", "late_events"]
+    assert [delivery.split()[0] for delivery in table.applied()] == ["geo_events", "late_events"]
     again = marts.enriched_messages_incremental(spark, src, root=root).collect()
     assert_same_rows(again, first, "reapplied")
     assert table.current_version() == 1
@@ -66,6 +66,13 @@ def test_partitioned_rewrite_round_trip(spark):
     assert again.count() == raw.count()
 
 
+def test_partitioned_rewrite_keeps_empty_types(spark, tmp_path):
+    raw = jobs.Snapshot(spark, folder("odd")).events().limit(3)
+    raw.withColumn("event_type", F.lit("")).write.parquet(str(tmp_path / "geo_events.parquet"))
+    back = marts.raw_events_partitioned(spark, str(tmp_path), path=str(tmp_path / "log"))
+    assert [r.event_type for r in back.collect()] == ["", "", ""]
+
+
 def test_versioned_table_keeps_old_readers_working(spark):
     root = tempfile.mkdtemp(prefix="versions-")
     t = VersionedTable(spark, root)

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from geopulse.plans import jobs
+from geopulse.plans import jobs, marts
 from tests.conftest import folder
 
 LAZY = [
@@ -44,3 +44,8 @@ def test_parsed_messages_read_only_message_fields(spark):
     plan = _plan(jobs.parsed_messages(spark, folder("sf0.001")))
     assert "EqualTo(event_type,message)" in plan
     assert "reaction_from" not in plan and "subscription_user" not in plan
+
+
+def test_counting_while_writing_leaves_the_filters_in_the_scan(spark):
+    enriched, _ = marts._observed_enriched(jobs.Snapshot(spark, folder("sf0.001")))
+    assert "EqualTo(event_type,message)" in _plan(enriched)
