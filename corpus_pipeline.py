@@ -18,7 +18,7 @@ from geopulse.sources.workspace import shared_dir
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = quality.trusted_sample(queries.labels(spark, folder))
-    return quality.keep_good(docs, trusted)
+    return quality.keep_good(docs, trusted, groups=("lang", "source"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

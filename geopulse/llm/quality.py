@@ -1,7 +1,8 @@
 """Quality rules: repetition rules and a likelihood ratio against trusted text.
 
 The ratio compares two multinomials over hashed word n-grams (one and two
-words): the n-grams of a trusted sample and those of the whole corpus. A
+words): the n-grams of a trusted sample and those of the whole corpus, compared
+inside groups such as languages, which the sample may cover unevenly. A
 document's score is the sum of the logarithms of the ratio over its n-grams,
 divided by their number, so that long and short documents compare. A fixed
 threshold decides each document.
@@ -10,11 +11,12 @@ threshold decides each document.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import WHITE_SPACE, text_of
+from geopulse.llm.common import WHITE_SPACE, stored, text_of
 
 #: Buckets of the hashed n-grams; a power of two.
 BUCKETS = 8192
@@ -92,27 +94,36 @@ ONE = f"int(h & {BUCKETS - 1})"
 TWO = f"int((shiftright(h, 13) ^ coalesce(get(__hashes, i + 1), 0L)) & {BUCKETS - 1})"
 
 
-def log_ratios(df: DataFrame, trusted: DataFrame, text: str, key: str) -> list[float]:
-    """For each bucket, the log of its share in trusted n-grams over its share in all n-grams of ``df``.
+def log_ratios(df: DataFrame, trusted: DataFrame, text: str, key: str, groups: Sequence[str] = ()) -> list[float]:
+    """For each bucket, the log of what trusted text has of it over what is expected there.
 
-    Counts cover every row of ``df``. Without trusted text all ratios are 0.
+    Expected is the bucket's share in all n-grams of ``df``, taken inside each group
+    of rows with equal ``groups`` columns: a group with little trusted text then
+    expects little, and its own words don't count against it. Without trusted text
+    all ratios are 0. Counts cover every row of ``df``.
     """
-    marked = df.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(
-        F.broadcast(trusted.select(F.col(key).alias("__key"), F.lit(1).alias("__trusted"))), "__key", "left"
-    )
-    counts = (
+    marked = df.select(
+        F.col(key).alias("__key"), F.col(text).alias("__text"), F.xxhash64(F.lit(0), *groups).alias("__group")
+    ).join(F.broadcast(trusted.select(F.col(key).alias("__key"), F.lit(1).alias("__trusted"))), "__key", "left")
+    counts = stored(
         with_word_hashes(marked, "__text")
-        .select("__trusted", "__hashes", F.posexplode("__hashes").alias("i", "h"))
-        .select("__trusted", F.explode(F.array(F.expr(ONE), F.expr(TWO))).alias("bucket"))
+        .select("__trusted", "__group", "__hashes", F.posexplode("__hashes").alias("i", "h"))
+        .select("__trusted", "__group", F.explode(F.array(F.expr(ONE), F.expr(TWO))).alias("bucket"))
+        .groupBy("__group", "bucket")
+        .agg(F.count("__trusted").alias("trusted"), F.count(F.lit(1)).alias("raw")),
+        "bucket-counts",
+    )
+    shares = counts.groupBy("__group").agg((F.sum("trusted") / F.sum("raw")).alias("share"))
+    found = (
+        counts.join(shares, "__group")
         .groupBy("bucket")
-        .agg(F.count("__trusted").alias("trusted"), F.count(F.lit(1)).alias("raw"))
+        .agg(F.sum("trusted").alias("trusted"), F.sum(F.col("raw") * F.col("share")).alias("expected"))
         .collect()
     )
-    all_trusted, all_raw = sum(r["trusted"] for r in counts), sum(r["raw"] for r in counts)
     ratios = [0.0] * BUCKETS
-    for r in counts if all_trusted else []:
-        expected = r["raw"] * all_trusted / all_raw
-        ratios[r["bucket"]] = math.log((r["trusted"] + PRIOR) / (expected + PRIOR))
+    for r in found:
+        # rounded, since the order of a sum changes its last digits
+        ratios[r["bucket"]] = round(math.log((r["trusted"] + PRIOR) / (r["expected"] + PRIOR)), 12)
     return ratios
 
 
@@ -123,19 +134,26 @@ def trusted_sample(labels: DataFrame, key: str = "doc_id", most: int = TRUSTED_S
 
 
 def mark_quality(
-    df: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id", least_score: float = LEAST_SCORE
+    df: DataFrame,
+    trusted: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    least_score: float = LEAST_SCORE,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Every row of ``df`` with its counts, ``score``, ``base_failed`` and ``kept``.
 
     ``trusted`` names the trusted documents in its column ``key``; it is broadcast
     and must be bounded, as :func:`trusted_sample` makes it. A row is kept if it
-    passes the repetition rules and scores ``least_score`` or more.
+    passes the repetition rules and scores ``least_score`` or more. ``groups`` names
+    the columns, such as language and source, whose groups the trusted documents may
+    cover unevenly; see :func:`log_ratios`.
 
     A null text has no words, fails the rules and scores 0. The last word of a
     text forms its two-word n-gram with the end. Rows with a null ``key`` are
     scored like others. Columns of the input named like an added one are replaced.
     """
-    ratios = ",".join(map(repr, log_ratios(df, trusted, text, key)))
+    ratios = ",".join(map(repr, log_ratios(df, trusted, text, key, groups)))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"]
     own = df.select(*(F.col(c).alias(f"__own_{i}") for i, c in enumerate(df.columns)))
     scored = (
@@ -156,7 +174,9 @@ def mark_quality(
     return scored.select(*(F.col(f"__own_{i}").alias(c) for i, c in enumerate(df.columns) if c not in added), *added)
 
 
-def keep_good(df: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def keep_good(
+    df: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id", groups: Sequence[str] = ()
+) -> DataFrame:
     """The rows that :func:`mark_quality` keeps, with all columns as they were."""
     own = df.select("*", F.struct("*").alias("__row"))
-    return mark_quality(own, trusted, text, key).where("kept").select("__row.*")
+    return mark_quality(own, trusted, text, key, groups=groups).where("kept").select("__row.*")

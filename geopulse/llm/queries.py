@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, likelihood score and verdict for every document."""
-    marked = mark_quality(documents(spark, folder), trusted_sample(labels(spark, folder)))
+    marked = mark_quality(documents(spark, folder), trusted_sample(labels(spark, folder)), groups=("lang", "source"))
     return marked.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )

@@ -43,3 +43,21 @@ def test_text_unlike_the_trusted_sample_goes(spark):
     kept = mark_quality(df, trusted).where("kept").collect()
     assert {r.doc_id for r in kept} == {i for i in range(200) if i % 4} | {None}
     assert mark_quality(df.limit(0), trusted).collect() == []
+
+
+def test_clean_text_of_groups_with_few_trusted_documents_stays(spark):
+    rng = np.random.default_rng(6)
+    words = {g: [f"{g}{i}" for i in range(300)] for g in ("en", "de", "fr", "en-law", "junk")}
+    text = lambda g: " ".join(rng.choice(words[g], 120))
+    # three languages, one source with words of its own, and made-up junk in every language
+    kinds = [("en", "web", "en")] * 6 + [("de", "web", "de"), ("fr", "web", "fr"), ("en", "law", "en-law")] * 2
+    rows = [(i, text(kinds[i % 12][2]), *kinds[i % 12][:2]) for i in range(600)]
+    rows += [(600 + i, text("junk"), ("en", "de", "fr")[i % 3], "web") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    # German and the law texts have a tenth of the trusted documents that they should have, French has none
+    few = {"en": 1, "de": 10, "en-law": 10}
+    named = [(i,) for i in range(600) if (g := kinds[i % 12][2]) in few and i // 12 % few[g] == 0]
+    trusted = spark.createDataFrame(named, "doc_id long")
+    kept = {r.doc_id for r in mark_quality(df, trusted, groups=("lang", "source")).where("kept").collect()}
+    assert kept >= set(range(600))
+    assert not [i for i in kept if i >= 600 and i % 3 == 0]
