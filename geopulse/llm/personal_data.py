@@ -39,6 +39,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -67,6 +78,30 @@ def emails(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def accounts_in(text: str, free: int, end: int, of_known_length: bool) -> list[tuple[int, int]]:
+    """Bank accounts between two places. What follows one, or the start of a candidate that fails, is searched again."""
+    spans = []
+    while m := IBAN.search(text, free, end):
+        free, whole = m.start() + 1, m[0].split(" ")
+        for parts in range(len(whole), 0, -1):  # words in capitals may follow the number
+            account = "".join(whole[:parts])
+            fits = len(account) == IBAN_LENGTHS.get(account[:2]) if of_known_length else 15 <= len(account) <= 34
+            if fits and mod_97(account):
+                free = m.start() + len(" ".join(whole[:parts]))
+                spans.append((m.start(), free))
+                break
+    return spans
+
+
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Bank accounts; those as long as their country's go first, since one in 97 wrong candidates passes the checksum."""
+    if not IBAN.search(text):
+        return []
+    known = accounts_in(text, 0, len(text), True)
+    gaps = zip([0, *(end for _, end in known)], [*(start for start, _ in known), len(text)])
+    return known + [span for gap in gaps for span in accounts_in(text, *gap, False)]
+
+
 def digits_of(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 
@@ -82,13 +117,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     found += [(*m.span(), "card") for m in CARD.finditer(text) if 14 <= len(d := digits_of(m)) <= 19 and luhn(d)]
     if "+" in text:
         found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(digits_of(m)) <= 15]
-    for m in IBAN.finditer(text):
-        whole = m[0].split(" ")
-        for parts in range(len(whole), 0, -1):  # words in capitals may follow the number
-            account = "".join(whole[:parts])
-            if 15 <= len(account) <= 34 and mod_97(account):
-                found.append((m.start(), m.start() + len(" ".join(whole[:parts])), "iban"))
-                break
+    found += [(*span, "iban") for span in accounts(text)]
     found += [(*m.span(), "ssn") for m in SSN.finditer(text)]
     scored = []
     for start, end, kind in sorted(found, key=lambda s: (s[0], KINDS.index(s[2]))):

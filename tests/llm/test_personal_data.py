@@ -37,6 +37,15 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert kinds("SSN: 123-45-6789") == [("123-45-6789", "ssn")] and kinds("part 123-45-6789") == []
 
 
+def test_accounts_behind_other_candidates_are_found():
+    accounts = lambda text: [text[a:b] for a, b, k, _ in find_spans(text) if k == "iban"]
+    first, second = "GB29 NWBK 6016 1331 9268 19", "DE89 3704 0044 0532 0130 00"
+    assert accounts(f"{first} {second}") == [first, second]
+    assert accounts(f"{second} {first} {second}") == [second, first, second]
+    assert accounts(f"AB12 {second}") == accounts(f"AB12 CD34 {second} AB12") == [second]
+    assert accounts(f"{first.replace(' ', '')} {second.replace(' ', '')}") == [first.replace(" ", ""), second.replace(" ", "")]
+
+
 def test_columns_and_odd_rows(spark):
     texts = [TEXT, None, "", "é +12025550143", "a" * 2_000_000 + "@b", "1" * 300_000, "x@" * 100_000]
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "id long, text string, personal_data string")
