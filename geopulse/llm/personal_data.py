@@ -20,7 +20,7 @@ KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 ALWAYS = KINDS[:4]
 #: Other spans need this score.
 LEAST_SCORE = 0.5
-#: Score of a span by itself, and words that raise it by ``NEARBY`` when they stand up to ``REACH`` characters before it.
+#: Score of a span by itself, and words that raise it by ``NEARBY`` when they stand up to ``REACH`` characters before or after it.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "ssn": 0.3}
 WORDS = {
     "email": re.compile(r"e-?mail|contact|write", re.I),
@@ -31,6 +31,8 @@ WORDS = {
     "ssn": re.compile(r"\bssn\b|social.security", re.I),
 }
 NEARBY, REACH = 0.3, 40
+#: What stands between numbers of a list: no letters or digits but for one short word or item number.
+BETWEEN = re.compile(r"\W*(?:\w{1,3}\W+)?")
 
 # Possessive quantifiers and the look-behind leave the matches as they are and keep long runs from being read again and again.
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -119,10 +121,13 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
         found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(digits_of(m)) <= 15]
     found += [(*span, "iban") for span in accounts(text)]
     found += [(*m.span(), "ssn") for m in SSN.finditer(text)]
-    scored = []
+    scored, listed = [], {}
     for start, end, kind in sorted(found, key=lambda s: (s[0], KINDS.index(s[2]))):
-        near = WORDS[kind].search(text[max(0, start - REACH) : start])
-        score = round(min(1.0, SCORES[kind] + NEARBY * bool(near)), 2)
+        near = any(map(WORDS[kind].search, (text[max(0, start - REACH) : start], text[end : end + REACH])))
+        before = listed.get(kind, start)  # the next number of a list shares the words near the one before it
+        if near or 0 < start - before <= REACH and BETWEEN.fullmatch(text, before, start):
+            near, listed[kind] = True, end
+        score = round(min(1.0, SCORES[kind] + NEARBY * near), 2)
         if kind in ALWAYS or score >= LEAST_SCORE:
             scored.append((start, end, kind, score))
     return scored

@@ -46,6 +46,15 @@ def test_accounts_behind_other_candidates_are_found():
     assert accounts(f"{first.replace(' ', '')} {second.replace(' ', '')}") == [first.replace(" ", ""), second.replace(" ", "")]
 
 
+def test_words_after_a_number_and_before_its_list_count():
+    numbers = lambda text: [text[a:b] for a, b, k, _ in find_spans(text) if k == "ssn"]
+    assert numbers("123-45-6789 is my SSN") == ["123-45-6789"]
+    many = [f"123-45-{n}" for n in range(6000, 6012)]
+    for between in (", ", "\n", "\n- ", " and ", "\n7. "):
+        assert numbers("SSN: " + between.join(many)) == many
+    assert numbers("SSN: 123-45-6789. " + "Other parts of the machine are " * 2 + "123-45-6780") == ["123-45-6789"]
+
+
 def test_columns_and_odd_rows(spark):
     texts = [TEXT, None, "", "é +12025550143", "a" * 2_000_000 + "@b", "1" * 300_000, "x@" * 100_000]
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "id long, text string, personal_data string")
