@@ -1,12 +1,12 @@
 """Repeated passages: bytes covered by a string of a given length that also starts elsewhere.
 
-Suffixes of all documents are ordered by their first ``length`` bytes only, most
-significant digits first, and suffixes that have left company are dropped
-between passes; what is still equal at the end are the repeated strings. A pass
-does not look at every suffix. Each string of ``length`` bytes is represented by
-the digit inside it with the smallest hash, a slice of ``digit`` bytes. Equal
-strings choose equal digits at equal places, and neighbouring strings mostly
-share one, so that a run of suffixes takes one row:
+Strings of ``length`` bytes are grouped by hashes, never ordered, in passes that
+each drop the strings that have left company; what is still equal at the end are
+the repeated strings. A pass does not make a row for every string. Each one is
+represented by its digit: of all slices of ``digit`` bytes inside it, the one with
+the smallest hash. Equal strings choose equal digits at equal places, and
+neighbouring strings mostly share one, so that a run of suffixes, the places where
+such strings start, takes one row:
 
 - a digit that occurs once ends all suffixes of its run;
 - runs that are equal as a whole are repeated, whatever else they meet;
