@@ -12,12 +12,15 @@ from geopulse.llm.exact_dedup import mark_copies
 from geopulse.llm.language_id import identify_language, learn_languages
 from geopulse.llm.mixing import plan_mix
 from geopulse.llm.near_dedup import mark_near_copies
+from geopulse.llm.packing import pack, token_pieces
 from geopulse.llm.personal_data import ALWAYS, KINDS, find_personal_data
 from geopulse.llm.pieces import decode_texts, encode_texts
 from geopulse.llm.quality import mark_quality, trusted_sample
+from geopulse.llm.ranking import rank_documents
 from geopulse.llm.repeated_text import remove_repeated_text
 from geopulse.llm.token_counts import count_tokens
 from geopulse.llm.web_archive import capture_index, read_captures, write_archives
+from geopulse.llm.whitening import fit_whitening, whiten
 from geopulse.sources.workspace import shared_dir
 
 
@@ -138,3 +141,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text", "lang").withColumn("held_out", fold == 0)
     languages, weights = learn_languages(docs.where("NOT held_out"))
     return identify_language(docs, languages, weights).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_pieces(documents(spark, folder), tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    fitted = fit_whitening(embeddings)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not fitted.explained:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, fitted.explained))
+    return whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
