@@ -57,11 +57,12 @@ class Pieces:
         for value, i in self.bytes.items():
             self.plain[i] = bytes([value])
         self.characters = {p for p in self.ids if len(p) == 1}
-        spelled = [p.encode() for p in normal.values()]
-        width = max(map(len, spelled)) + 1
-        self.names = np.array(spelled, f"S{width}")
-        self.after = np.array([p + b"\xff" for p in spelled], f"S{width}")
-        self.lengths, self.numbers = np.array([len(p) for p in spelled]), np.array(list(normal))
+        spelled = sorted((p.encode(), i) for i, p in normal.items())
+        self.lengths, self.numbers = np.array([len(p) for p, _ in spelled]), np.array([i for _, i in spelled])
+        self.first = np.array([int.from_bytes(p[:8].ljust(8, b"\0"), "big") for p, _ in spelled], np.uint64)
+        self.last = np.array([int.from_bytes(p[:8].ljust(8, b"\xff"), "big") for p, _ in spelled], np.uint64)
+        self.rests = [(k, p[8:]) for k, (p, _) in enumerate(spelled) if len(p) > 8]
+        self.byte_ids = np.array([self.bytes.get(b, -1) for b in range(256)])
         self.words: dict[str, bytes] = {}
         self.asked, self.fits = np.zeros(1 << 22, np.int64), np.zeros(1 << 22, bool)
 
@@ -99,18 +100,26 @@ class Pieces:
         return fits
 
     def edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and id of every occurrence of a piece in ``text``."""
-        width = self.names.itemsize
-        padded = np.frombuffer(text + b"\0" * width, np.uint8)
-        windows = np.lib.stride_tricks.as_strided(padded, (len(text), width), (1, 1))
-        suffixes = np.ascontiguousarray(windows).view(f"S{width}").ravel()
-        order = np.argsort(suffixes, kind="stable")
+        """Start, end and id of every occurrence of a piece in ``text``.
+
+        Suffixes are sorted by their first eight bytes; what longer pieces have beyond these is compared in turn.
+        """
+        padded = np.frombuffer(text + b"\0" * 8, np.uint8)
+        suffixes = np.lib.stride_tricks.as_strided(padded, (len(text), 8), (1, 1)).copy().view(">u8").ravel().astype(np.uint64)
+        order = np.argsort(suffixes)
         suffixes = suffixes[order]
-        low, high = np.searchsorted(suffixes, self.names), np.searchsorted(suffixes, self.after)
+        low, high = np.searchsorted(suffixes, self.first), np.searchsorted(suffixes, self.last, "right")
+        longer = []
+        for k, rest in self.rests:
+            if low[k] < high[k]:
+                longer += [(int(i), k) for i in order[low[k] : high[k]] if text.startswith(rest, i + 8)]
+                high[k] = low[k]
         counts = high - low
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = order[np.repeat(low, counts) + within]
-        return starts, starts + np.repeat(self.lengths, counts), np.repeat(self.numbers, counts)
+        starts, which = order[np.repeat(low, counts) + within], np.repeat(np.arange(len(counts)), counts)
+        if longer:
+            starts, which = (np.concatenate(x) for x in zip((starts, which), np.array(longer).T))
+        return starts, starts + self.lengths[which], self.numbers[which]
 
     def segment(self, words: list[str]) -> list[bytes]:
         """The piece ids of each word as 32-bit numbers, all words matched together."""
@@ -124,7 +133,7 @@ class Pieces:
                 for c in word:
                     size = len(c.encode())
                     if c not in self.characters:
-                        alone.append((begin, begin + size, -1))
+                        alone.extend((i, i + 1, -1) for i in range(begin, begin + size))
                     begin += size
         if alone:
             starts, ends, ids = (np.concatenate(x) for x in zip((starts, ends, ids), np.array(alone).T))
@@ -142,18 +151,20 @@ class Pieces:
             fits = piece < 0
             fits[~fits] = self.side_by_side(last[start[~fits]], piece[~fits])
             last[end[fits]], back[end[fits]] = piece[fits], start[fits]
-        last, back, found, cuts = last.tolist(), back.tolist(), [], [0]
-        for begin, word in zip(reversed(begins[:-1].tolist()), reversed(encoded)):  # from the end, as the links lead
-            at = begin + len(word)
-            while at > begin:
-                if last[at] >= 0:
-                    found.append(last[at])
-                else:
-                    found.extend(self.bytes[b] for b in reversed(text[back[at] : at]))
-                at = back[at]
-            cuts.append(len(found))
-        ids = np.array(found[::-1], np.int32).tobytes()
-        cuts = [4 * (cuts[-1] - c) for c in reversed(cuts)]
+        # follow the links of all words from their ends to their beginnings
+        word, at, steps, characters = np.arange(len(words)), begins[1:] - 1, [], np.frombuffer(text, np.uint8)
+        going = at > begins[:-1]
+        while going.any():
+            word, at = word[going], at[going]
+            steps.append((word, np.where(last[at] >= 0, last[at], self.byte_ids[characters[at - 1]])))
+            at = back[at]
+            going = at > begins[word]
+        counts = np.bincount(np.concatenate([w for w, _ in steps]), minlength=len(words)) if steps else np.zeros(len(words), int)
+        ends = np.cumsum(counts)
+        ids = np.zeros(ends[-1], np.int32)
+        for step, (word, found) in enumerate(steps):
+            ids[ends[word] - 1 - step] = found
+        ids, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -217,7 +228,7 @@ def encoder(model: str) -> Callable[[Column], Column]:
                 ends.append(ends[-1] + len(found))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
-    return encode
+    return encode.asNondeterministic()  # else Spark encodes anew for every later column that uses the pieces
 
 
 def decoder(model: str) -> Callable[[Column], Column]:
