@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.common import WHITE_SPACE, stored, text_of
@@ -99,11 +99,14 @@ def log_ratios(df: DataFrame, trusted: DataFrame, text: str, key: str, groups: S
 
     Expected is the bucket's share in all n-grams of ``df``, taken inside each group
     of rows with equal ``groups`` columns: a group with little trusted text then
-    expects little, and its own words don't count against it. Without trusted text
-    all ratios are 0. Counts cover every row of ``df``.
+    expects little, and its own words don't count against it. A group without any is
+    taken as its surrounding group, the one without the last of ``groups``: nobody
+    vouches for a source of nothing but junk. Without trusted text all ratios are 0.
+    Counts cover every row of ``df``.
     """
     marked = df.select(
-        F.col(key).alias("__key"), F.col(text).alias("__text"), F.xxhash64(F.lit(0), *groups).alias("__group")
+        F.col(key).alias("__key"), F.col(text).alias("__text"),
+        F.struct(F.xxhash64(F.lit(0), *groups[:-1]).alias("outer"), F.xxhash64(F.lit(0), *groups).alias("inner")).alias("__group"),
     ).join(F.broadcast(trusted.select(F.col(key).alias("__key"), F.lit(1).alias("__trusted"))), "__key", "left")
     counts = stored(
         with_word_hashes(marked, "__text")
@@ -113,7 +116,15 @@ def log_ratios(df: DataFrame, trusted: DataFrame, text: str, key: str, groups: S
         .agg(F.count("__trusted").alias("trusted"), F.count(F.lit(1)).alias("raw")),
         "bucket-counts",
     )
-    shares = counts.groupBy("__group").agg((F.sum("trusted") / F.sum("raw")).alias("share"))
+    own = counts.groupBy("__group").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
+    outer = Window.partitionBy("__group.outer")  # over one row for each group
+    around = F.sum("trusted").over(outer)
+    share = F.coalesce(F.nullif("trusted", F.lit(0)) / F.col("raw"), around / F.sum("raw").over(outer))
+    shares = own.withColumn("share", share).select(
+        "__group",
+        # what is expected of all groups together is what the surrounding group has
+        F.try_divide(F.col("share") * around, F.sum(F.col("share") * F.col("raw")).over(outer)).alias("share"),
+    ).fillna(0.0)
     found = (
         counts.join(shares, "__group")
         .groupBy("bucket")

@@ -61,3 +61,16 @@ def test_clean_text_of_groups_with_few_trusted_documents_stays(spark):
     kept = {r.doc_id for r in mark_quality(df, trusted, groups=("lang", "source")).where("kept").collect()}
     assert kept >= set(range(600))
     assert not [i for i in kept if i >= 600 and i % 3 == 0]
+
+
+def test_a_source_of_nothing_but_junk_goes(spark):
+    rng = np.random.default_rng(7)
+    words = {g: [f"{g}{i}" for i in range(300)] for g in ("en", "de", "junk")}
+    text = lambda g: " ".join(rng.choice(words[g], 120))
+    # made-up junk fills a source of its own, and German has a tenth of the trusted documents that it should have
+    rows = [(i, text(g := ("en", "de")[i % 2]), g, "web") for i in range(600)]
+    rows += [(600 + i, text("junk"), "en", "spam") for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    trusted = df.where("doc_id < 600 AND (lang = 'en' AND doc_id % 4 = 0 OR doc_id % 40 = 1)").select("doc_id")
+    kept = {r.doc_id for r in mark_quality(df, trusted, groups=("lang", "source")).where("kept").collect()}
+    assert kept == set(range(600))
