@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,11 @@ def join_on_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: st
         right.withColumn("__key_digest", digest), [*keys, "__key_digest"], how
     )
     return joined.drop("__key_digest")
+
+
+def same_keys(left: str, right: str, keys: list[str]) -> Column:
+    """The join condition that ``keys`` are equal in the relations aliased ``left`` and ``right``, NULL to NULL too."""
+    condition = F.lit(True)
+    for key in keys:
+        condition = condition & F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}"))
+    return condition

@@ -25,28 +25,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return fs.exists(hpath)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = filesystem(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode()))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     if not _exists(spark, path):
         return None
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     stream = fs.open(hpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream)
@@ -75,7 +75,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _marker(self) -> dict:
-        text = _read_text(self.spark, os.path.join(self.root, "_current"))
+        text = read_text(self.spark, os.path.join(self.root, "_current"))
         return json.loads(text) if text else {"version": None, "applied": []}
 
     def current_version(self) -> int | None:
@@ -100,32 +100,31 @@ class VersionedTable:
         nxt = 0 if marker["version"] is None else marker["version"] + 1
         write_table(df, os.path.join(self.root, f"v={nxt}"), sort_by=sort_by)
         marker = {"version": nxt, "applied": marker["applied"] + [delivery]}
-        _write_text(self.spark, os.path.join(self.root, "_current"), json.dumps(marker))
+        write_text(self.spark, os.path.join(self.root, "_current"), json.dumps(marker))
         return nxt
 
 
-def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and modification times of every file under ``paths``.
-
-    Only the file listing is read, never the data.
-    """
-    entries = []
+def list_files(spark: SparkSession, paths: list[str]) -> dict[str, list[int]]:
+    """Size and modification time of every file under ``paths``; no data is read."""
+    found = {}
     for path in paths:
-        fs, hpath = _fs(spark, path)
-        if not fs.exists(hpath):
-            entries.append([path, None, None])
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
+        fs, hpath = filesystem(spark, path)
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files and files.hasNext():
             st = files.next()
-            entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-    return hashlib.sha256(json.dumps(sorted(entries, key=lambda e: e[0])).encode()).hexdigest()
+            found[st.getPath().toString()] = [st.getLen(), st.getModificationTime()]
+    return found
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of every file under ``paths``."""
+    return hashlib.sha256(json.dumps([paths, sorted(list_files(spark, paths).items())]).encode()).hexdigest()
 
 
 def read_marker(spark: SparkSession, table: str) -> str | None:
     """The fingerprint recorded beside ``table`` when it was written, if any."""
-    return _read_text(spark, os.path.join(table, "_source.json"))
+    return read_text(spark, os.path.join(table, "_source.json"))
 
 
 def write_marker(spark: SparkSession, table: str, fingerprint: str) -> None:
-    _write_text(spark, os.path.join(table, "_source.json"), fingerprint)
+    write_text(spark, os.path.join(table, "_source.json"), fingerprint)

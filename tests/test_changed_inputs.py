@@ -17,7 +17,7 @@ from tests.conftest import TABLES, assert_same_rows, folder
 @pytest.fixture
 def inputs(tmp_path):
     for name in TABLES:
-        shutil.copy(f"{folder('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{folder('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -38,7 +38,7 @@ def test_a_second_delivery_of_the_same_name_is_merged(spark, inputs):
 
 def test_streams_start_anew_when_the_log_is_replaced(spark, inputs):
     streams.streaming_contact_pairs(spark, inputs).collect()
-    shutil.copy(f"{folder('sf0.001')}/late_events.parquet", f"{inputs}/geo_events.parquet")
+    shutil.copyfile(f"{folder('sf0.001')}/late_events.parquet", f"{inputs}/geo_events.parquet")
     assert_same_rows(streams.streaming_contact_pairs(spark, inputs).collect(), jobs.contact_pairs(spark, inputs).collect())
 
 
@@ -67,3 +67,16 @@ def test_joins_on_hot_keys_keep_all_rows(spark):
     left = spark.range(1000).select(F.when(F.col("id") < 700, 1).otherwise(F.col("id")).alias("k"), "id")
     right = left.groupBy("k").agg(F.count("*").alias("n"))
     assert join_on_hot_keys(left, right, ["k"]).agg(F.sum("n")).first()[0] == 700 * 700 + 300
+
+
+def test_streams_read_only_the_files_that_a_log_gains(spark, tmp_path):
+    log = tmp_path / "geo_events.parquet"
+    log.mkdir()
+    shutil.copyfile(f"{folder('sf0.001')}/geo_events.parquet", log / "a.parquet")
+    streams.streaming_contact_pairs(spark, str(tmp_path)).collect()
+    first = streams.progress_dir(spark, str(tmp_path), "stream_contacts")
+    shutil.copyfile(f"{folder('sf0.001')}/late_events.parquet", log / "b.parquet")
+    got = streams.streaming_contact_pairs(spark, str(tmp_path)).collect()
+    assert_same_rows(got, jobs.contact_pairs(spark, str(tmp_path)).collect())
+    assert streams.progress_dir(spark, str(tmp_path), "stream_contacts") == first
+    assert spark.read.parquet(f"{first}/changes").select("_batch").distinct().count() == 2
