@@ -26,3 +26,32 @@ def same_keys(left: str, right: str, keys: list[str]) -> Column:
     for key in keys:
         condition = condition & F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}"))
     return condition
+
+
+# Rows of one side that a task may meet for a single key of :func:`join_within_keys`.
+ROWS_PER_TASK = 2000
+
+
+def join_within_keys(left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Equi-join whose keys may hold so many rows that a single one makes too many pairs for a task.
+
+    Both sides of such a key are cut into parts of about ``rows_per_task`` by hash, and every
+    two parts meet under a key of their own. Keys with fewer rows join as they are. The sides
+    share no column but ``keys``.
+    """
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows_per_task)
+        return sizes.select(*keys, F.ceil(F.col("n") / rows_per_task).cast("int").alias(name))
+
+    cuts = parts(left, "_l").join(parts(right, "_r"), keys, "full_outer").fillna(1, ["_l", "_r"])
+
+    def spread(df: DataFrame, own: str, other: str) -> DataFrame:
+        columns = df.columns
+        cut = join_on_hot_keys(df, cuts, keys, "left").fillna(1, ["_l", "_r"])
+        placed = cut.withColumn(f"{own}_part", F.pmod(F.xxhash64(*columns), F.col(own)).cast("int"))
+        every = F.sequence(F.lit(0), F.col(other) - 1)
+        return placed.withColumn(f"{other}_part", F.explode(every)).select(*columns, "_l_part", "_r_part")
+
+    joined = spread(left, "_l", "_r").join(spread(right, "_r", "_l"), [*keys, "_l_part", "_r_part"])
+    return joined.drop("_l_part", "_r_part")

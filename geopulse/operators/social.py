@@ -178,13 +178,15 @@ def friend_recommendations(
     radius_km: float = 1.0,
     at: dt.datetime | None = None,
     tz: str = "Australia/Sydney",
+    touching: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs within ``radius_km`` at their latest positions, sharing a channel, never in contact.
 
     ``zone_id`` is the left user's latest city id; ``processed_dttm`` is the
-    run instant; ``local_time`` is that instant on the wall clock of ``tz``.
+    run instant; ``local_time`` is that instant on the wall clock of ``tz``. ``touching``
+    keeps the pairs with at least one of the users it lists in ``user_id``.
     """
-    near = nearby_pairs(latest, radius_km)
+    near = nearby_pairs(latest, radius_km, touching=touching)
     shared = share_a_channel(near, edges)
     fresh = without_contacts(shared, contacts)
     instant = run_instant(at)

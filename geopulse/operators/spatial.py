@@ -11,9 +11,10 @@ Nearest city
     joins the list of its cell. Both give the same city, in batches and streams.
 
 Nearby users
-    ``nearby_pairs`` is a distance join: positions go to 3-D cubes whose side
-    is the chord of the radius, one side is expanded to its 27 neighbouring
-    cubes, and an equi-join on the cube finds every candidate exactly once.
+    ``nearby_pairs`` and ``encounters`` are distance joins: one side of the join
+    stands in a cube of a grid, the other visits the few cubes that it reaches,
+    and an equi-join on the cube finds every candidate exactly once. The sender's
+    time is a fourth dimension of the grid for encounters.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_xyz
+from geopulse.operators.joins import join_within_keys
 from geopulse.sources.workspace import ensure_checkpoint_dir
 
 # Most city rows inlined into a plan; longer lists are joined by grid cell.
@@ -148,20 +150,15 @@ def with_nearest_index(messages: DataFrame, rows, lat: str, lon: str) -> DataFra
     return ranked.select(*[F.col(f"`{c}`") for c in messages.columns], F.expr(pick).alias("_idx"))
 
 
-def _cells(x: Column, y: Column, z: Column, side: float) -> tuple[Column, Column, Column]:
-    return tuple(F.floor(v / F.lit(side)).cast("long") for v in (x, y, z))
+def _cell(value: Column, reach: float) -> Column:
+    """The cell of a value on a line; cells are four times as long as ``reach``."""
+    return F.floor(value / F.lit(4 * reach)).cast("long")
 
 
-def _neighbours() -> Column:
-    """The 27 offsets of a cube and its neighbours."""
-    return F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-            for dx in (-1, 0, 1)
-            for dy in (-1, 0, 1)
-            for dz in (-1, 0, 1)
-        ]
-    )
+def _cells_in_reach(value: Column, reach: float) -> Column:
+    """The one or two cells that hold every value within ``reach``."""
+    wide = reach * (1 + 1e-9)
+    return F.sequence(_cell(value - F.lit(wide), reach), _cell(value + F.lit(wide), reach))
 
 
 def candidates_by_cell(cities: DataFrame) -> tuple[DataFrame, float]:
@@ -316,6 +313,21 @@ def keep_nearest_per_id(placed: DataFrame, key: str = "message_id", order: list[
     )
 
 
+def pairs_in_reach(left: DataFrame, right: DataFrame, reach: dict[str, float]) -> DataFrame:
+    """Rows of ``left`` and ``right`` whose coordinates may all lie within reach of each other.
+
+    ``reach`` names the coordinates, columns ``l_<name>`` and ``r_<name>``, and how far apart they
+    may be; the caller tests the pairs exactly. Each left row has one cell of a grid, and each
+    right row visits the few cells that it reaches, so a pair comes up once. Crowded cells are
+    shared out to several tasks.
+    """
+    cells = [f"_cell_{name}" for name in reach]
+    for cell, (name, far) in zip(cells, reach.items()):
+        left = left.withColumn(cell, _cell(F.col(f"l_{name}"), far))
+        right = right.withColumn(cell, F.explode(_cells_in_reach(F.col(f"r_{name}"), far)))
+    return join_within_keys(left, right, cells).drop(*cells)
+
+
 def nearby_pairs(
     positions: DataFrame,
     radius_km: float = 1.0,
@@ -323,57 +335,63 @@ def nearby_pairs(
     lat: str = "lat_msg",
     lon: str = "lon_msg",
     zone: str = "city_id",
+    touching: DataFrame | None = None,
 ) -> DataFrame:
     """All user pairs (text order ``user_left < user_right``) within ``radius_km``.
 
-    Grid join on the unit sphere: cubes of side = chord(radius), the right side
-    expanded to its 27 neighbours, equi-join on the cube, then the exact
-    haversine test. Correct across the antimeridian and at the poles; each
-    pair is produced once. Adds ``distance_km`` and ``zone_id`` (the left
-    user's ``zone``).
+    A grid join on the unit sphere, then the exact haversine test: correct across the
+    antimeridian and at the poles, and each pair is produced once. Adds ``distance_km``
+    and ``zone_id`` (the left user's ``zone``). ``touching`` (one row for each user, column
+    ``user``) keeps the pairs with at least one of these users, and looks at no others.
     """
-    side = chord_for_km(radius_km)
+    located = positions.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    marked = located.withColumn("_own", F.lit(True))
+    if touching is not None:
+        named = touching.select(user).distinct().withColumn("_named", F.lit(True))
+        marked = located.join(named, user, "left").withColumn("_own", F.col("_named").isNotNull())
     x, y, z = unit_xyz(F.col(lat), F.col(lon))
-    cells = _cells(x, y, z, side)
-    pts = positions.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        F.col(user).alias("u"),
-        F.col(lat).alias("la"),
-        F.col(lon).alias("lo"),
-        F.col(zone).alias("zn"),
-        *[c.alias(f"k{i}") for i, c in enumerate(cells)],
+    points = marked.select(
+        F.col(user).alias("user"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(zone).alias("zone"),
+        F.col("_own").alias("own"), x.alias("x"), y.alias("y"), z.alias("z"),
     )
-    left = pts.select(
-        F.col("u").alias("user_left"),
-        F.col("la").alias("l_lat"),
-        F.col("lo").alias("l_lon"),
-        F.col("zn").alias("zone_id"),
-        "k0",
-        "k1",
-        "k2",
+    left, right = (points.select(*[F.col(c).alias(f"{side}_{c}") for c in points.columns]) for side in "lr")
+    near = pairs_in_reach(left.where("l_own"), right, dict.fromkeys("xyz", chord_for_km(radius_km)))
+    # of two users looked for, the smaller one finds the pair
+    near = near.where((F.col("l_user") < F.col("r_user")) | ((F.col("l_user") > F.col("r_user")) & ~F.col("r_own")))
+    candidates = near.select(
+        F.least("l_user", "r_user").alias("user_left"),
+        F.greatest("l_user", "r_user").alias("user_right"),
+        haversine_km("l_lat", "l_lon", "r_lat", "r_lon").alias("distance_km"),
+        F.when(F.col("l_user") < F.col("r_user"), F.col("l_zone")).otherwise(F.col("r_zone")).alias("zone_id"),
     )
-    right = pts.select(
-        F.col("u").alias("user_right"),
-        F.col("la").alias("r_lat"),
-        F.col("lo").alias("r_lon"),
-        F.explode(_neighbours()).alias("n"),
-        "k0",
-        "k1",
-        "k2",
-    ).select(
-        "user_right",
-        "r_lat",
-        "r_lon",
-        (F.col("k0") + F.col("n.dx")).alias("k0"),
-        (F.col("k1") + F.col("n.dy")).alias("k1"),
-        (F.col("k2") + F.col("n.dz")).alias("k2"),
+    return within_radius(candidates, radius_km)
+
+
+def encounters(messages: DataFrame, radius_km: float = 1.0, span_seconds: int = 3600) -> DataFrame:
+    """Pairs of users who wrote from the same place at the same time.
+
+    An encounter is two messages of different users at most ``radius_km`` and
+    ``span_seconds`` apart. One row for each pair, ``user_left < user_right`` in text order,
+    with the number of ``encounters`` and the first and last time of a message in them.
+    """
+    x, y, z = unit_xyz(F.col("lat_msg"), F.col("lon_msg"))
+    points = messages.where("lat_msg IS NOT NULL AND lon_msg IS NOT NULL AND event_time IS NOT NULL").select(
+        F.col("user_id").alias("user"), F.col("event_time").alias("time"), F.col("lat_msg").alias("lat"),
+        F.col("lon_msg").alias("lon"), x.alias("x"), y.alias("y"), z.alias("z"),
+        F.unix_micros(F.col("event_time").cast("timestamp")).alias("t"), F.col("message_id").alias("id"),
     )
-    dist = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
-    candidates = (
-        left.join(right, ["k0", "k1", "k2"], "inner")
-        .where(F.col("user_left") < F.col("user_right"))
-        .select("user_left", "user_right", dist.alias("distance_km"), "zone_id")
+    left, right = (points.select(*[F.col(c).alias(f"{side}_{c}") for c in points.columns]) for side in "lr")
+    span = span_seconds * 1_000_000
+    near = pairs_in_reach(left, right, {**dict.fromkeys("xyz", chord_for_km(radius_km)), "t": span}).where(
+        (F.col("l_user") < F.col("r_user"))
+        & (F.abs(F.col("l_t") - F.col("r_t")) <= span)
+        & (haversine_km("l_lat", "l_lon", "r_lat", "r_lon") <= F.lit(float(radius_km)))
+    )
+    return near.groupBy(F.col("l_user").alias("user_left"), F.col("r_user").alias("user_right")).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.min(F.least("l_time", "r_time")).alias("first_time"),
+        F.max(F.greatest("l_time", "r_time")).alias("last_time"),
     )
-    return within_radius(candidates, radius_km)
 
 
 def within_radius(pairs: DataFrame, km: float = 1.0, distance: str = "distance_km") -> DataFrame:

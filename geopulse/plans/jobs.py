@@ -17,21 +17,19 @@ from pyspark.sql import functions as F
 import geopulse
 from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
 from geopulse.sources.readers import InputFolder
-from geopulse.sources.schemas import ENRICHED_COLUMNS
-from geopulse.sources.sinks import read_marker, source_fingerprint
-from geopulse.sources.workspace import table_dir, tune, use_utc
+from geopulse.sources.sinks import source_fingerprint
+from geopulse.sources.workspace import tune, use_utc
 
 
 class Snapshot:
     """Lazily built, shared intermediate tables of one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, reuse: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         tune(spark)
         self.spark = spark
         self.folder = folder
         self.inputs = InputFolder(spark, folder)
-        self.reuse = reuse
 
     def events(self) -> DataFrame:
         return self.inputs.events()
@@ -46,29 +44,9 @@ class Snapshot:
         return enrichment.placed_messages(self.events(), self.cities())
 
     def enriched(self) -> DataFrame:
-        """The enriched messages: the stored table when it is current, else computed.
-
-        A table written by the enrichment job records a fingerprint of its
-        inputs (file names, sizes, modification times). When the inputs still
-        match it, reading it back replaces recomputing the placement and the
-        per-id reduction, the heaviest steps of most jobs.
-        """
-        stored = self._stored_enriched()
-        if stored is not None:
-            return stored
+        """The enriched messages, computed from the log."""
         return enrichment.enriched_messages(self.events(), self.cities())
 
-    def _stored_enriched(self) -> DataFrame | None:
-        if not self.reuse:
-            return None
-        try:
-            path = table_dir(self.spark, self.folder, "enriched_messages")
-        except RuntimeError:
-            return None
-        if read_marker(self.spark, path) != self.fingerprint():
-            return None
-        return self.spark.read.parquet(path).select(*ENRICHED_COLUMNS)
-
     def fingerprint(self) -> str:
         """Digest of the input files' listing and of the library version that reads them."""
         files = source_fingerprint(self.spark, [self.inputs.path(self.inputs.EVENTS), self.inputs.path(self.inputs.CITIES)])
@@ -163,18 +141,9 @@ def enriched_messages_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored messages with their city and the distance to its centre.
-
-    When the stored enriched table is current, its rows are placed again from
-    their coordinates (the same deterministic choice, now with the distance)
-    instead of re-reading the raw log.
-    """
+    """Stored messages with their city and the distance to its centre."""
     s = Snapshot(spark, folder)
-    stored = s._stored_enriched()
-    if stored is None:
-        return enrichment.nearest_city(s.events(), s.cities())
-    placed = spatial.nearest_city_all_rows(stored.drop("city_id", "city_name", "timezone"), s.cities())
-    return placed.select("message_id", "user_id", "event_time", "city_id", "city_name", "timezone", "distance_km")
+    return enrichment.nearest_city(s.events(), s.cities())
 
 
 def nearest_city_all_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +386,11 @@ def nearby_pairs(spark: SparkSession, folder: str, radius_km: float = 1.0) -> Da
     return spatial.nearby_pairs(Snapshot(spark, folder).latest(), radius_km)
 
 
+def encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who wrote within a kilometre and an hour of each other."""
+    return spatial.encounters(Snapshot(spark, folder).enriched())
+
+
 def friend_recommendations_frame(
     spark: SparkSession, folder: str, radius_km: float = 1.0, at: dt.datetime | None = None
 ) -> DataFrame:

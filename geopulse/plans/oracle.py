@@ -282,6 +282,15 @@ SELECT CAST(count(*) AS BIGINT) AS candidate_messages,
 FROM geo_events
 WHERE event_type = 'message' AND event.message_from IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL"""
 
+ENCOUNTERS = BASE + f"""
+SELECT a.user_id AS user_left, b.user_id AS user_right, count(*) AS encounters,
+       min(least(a.event_time, b.event_time)) AS first_time, max(greatest(a.event_time, b.event_time)) AS last_time
+FROM enriched a JOIN enriched b ON a.user_id < b.user_id
+ AND abs(epoch_us(a.event_time) - epoch_us(b.event_time)) <= 3600000000
+WHERE {haversine_sql('a.lat_msg', 'a.lon_msg', 'b.lat_msg', 'b.lon_msg')} <= 1.0
+GROUP BY ALL"""
+ORACLES["encounters"] = ENCOUNTERS
+
 ORACLES["nearest_city"] = BASE + """
 SELECT message_id, user_id, event_time, city_id, city_name, timezone, distance_km FROM enriched_d"""
 

@@ -89,6 +89,13 @@ class ChangeLog:
             return self.spark.createDataFrame([], schema)
         return log.where((F.col("_batch") == batch_id) & ~F.col("_removed")).select(*schema.fieldNames())
 
+    def touched(self, batch_id: int) -> DataFrame:
+        """The keys that a batch changed or removed."""
+        log = self._log()
+        if log is None:
+            return self.current().limit(0).select(*self.keys)
+        return log.where(F.col("_batch") == batch_id).select(*self.keys)
+
     def is_compacted(self, batch_id: int) -> bool:
         """Whether a batch is part of the base."""
         base = self._base()
