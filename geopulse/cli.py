@@ -19,15 +19,16 @@ from pyspark.sql import SparkSession
 
 
 def available_jobs() -> dict:
-    """Every job taking ``(spark, folder)``, by name."""
-    from geopulse.plans import jobs, marts, streams
+    """Every job that needs only ``(spark, folder)``, by name."""
+    from geopulse.plans import jobs, marts, refresh, streams
 
     found = {}
-    for module in (jobs, marts, streams):
+    for module in (jobs, marts, refresh, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "folder"]:
                 found[name] = fn
     return found
 

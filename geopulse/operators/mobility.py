@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.columns import event_day, local_time
+from geopulse.functions.geo import haversine_km
 
 _LATEST_FIELDS = ("message_id", "event_time", "lat_msg", "lon_msg", "city_id", "city_name", "timezone")
 
@@ -294,3 +295,56 @@ def users_away_from_home(home: DataFrame, latest: DataFrame) -> DataFrame:
 def home_city_population(home: DataFrame) -> DataFrame:
     """Users per home city."""
     return home.groupBy("home_city_id").agg(F.count(F.lit(1)).alias("users"))
+
+
+def with_previous(enriched: DataFrame, columns: list[str]) -> DataFrame:
+    """Every message with ``previous``: these columns of the same user's message before it, NULL for the first.
+
+    As in :func:`visits`, the row before is found within the hour, or is the last one of the
+    user's previous active hour, so no task holds a whole trail.
+    """
+    rows = enriched.withColumn("_slot", F.date_trunc("hour", "event_time")).withColumn("_own", F.struct(*columns))
+    in_slot = Window.partitionBy("user_id", "_slot").orderBy(F.col("event_time").asc(), F.col("message_id").asc_nulls_first())
+    local = rows.withColumn("_before", F.lag("_own").over(in_slot))
+    slots = rows.groupBy("user_id", "_slot").agg(F.max(F.struct(_trail_key().alias("k"), "_own")).alias("_last"))
+    earlier = slots.select(
+        "user_id", "_slot", F.lag("_last._own").over(Window.partitionBy("user_id").orderBy("_slot")).alias("_earlier")
+    )
+    return local.join(earlier, ["user_id", "_slot"]).select(
+        *enriched.columns, F.coalesce("_before", "_earlier").alias("previous")
+    )
+
+
+def implausible_moves(enriched: DataFrame, least_km: float = 100.0, most_kmh: float = 1000.0) -> DataFrame:
+    """Messages so far from their user's previous one that nobody travels that fast.
+
+    The distance is over ``least_km`` and the speed over ``most_kmh``, or NULL where no time passed.
+    """
+    pairs = with_previous(enriched, ["message_id", "event_time", "lat_msg", "lon_msg"]).where("previous IS NOT NULL")
+    micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("event_time", "previous.event_time")]
+    hours = (micros[0] - micros[1]) / F.lit(3_600_000_000.0)
+    moves = pairs.select(
+        "user_id",
+        "message_id",
+        F.col("previous.message_id").alias("previous_message_id"),
+        "event_time",
+        haversine_km("previous.lat_msg", "previous.lon_msg", "lat_msg", "lon_msg").alias("distance_km"),
+        hours.alias("hours"),
+    )
+    speed = F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours"))
+    moves = moves.withColumn("speed_kmh", speed).drop("hours")
+    return moves.where((F.col("distance_km") > least_km) & (F.col("speed_kmh").isNull() | (F.col("speed_kmh") > most_kmh)))
+
+
+def registration_retention(registered: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per month and zone of registration, how many users write in each later month."""
+    month = F.to_date(F.trunc("event_time", "month"))
+    cohorts = registered.select("user_id", month.alias("cohort_month"), "zone_id")
+    active = enriched.select("user_id", month.alias("active_month")).distinct()
+    since = F.round(F.months_between("active_month", "cohort_month")).cast("int")
+    counts = cohorts.join(active, "user_id").groupBy("cohort_month", "zone_id", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    # everyone writes in the month of their registration
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month", "zone_id"))
+    return counts.withColumn("cohort_users", whole)

@@ -8,11 +8,12 @@ size is the repeat count. No group can grow beyond one row's copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.timeparse import action_time, message_time_of
 from geopulse.operators.extract import MESSAGE, of_type
+from geopulse.operators.joins import same_keys
 from geopulse.operators.spatial import MAX_INLINE_CITIES
 
 RAW_MESSAGE_FIELDS = ("message_id", "message_from", "message_to", "datetime", "message_ts", "lat", "lon", "message")
@@ -178,3 +179,41 @@ def deduplicated_events(*logs: DataFrame) -> DataFrame:
     for more in logs[1:]:
         union = union.unionByName(more)
     return union.select(*ROW).distinct()
+
+
+def late_event_lag(receipts: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """How long after their event time rows arrive, per delivery and event type, in whole seconds.
+
+    Percentiles are exact: the smallest lag that so many percent of the rows don't exceed. Rows
+    are counted per lag; running totals go over the hours of a group and then over the seconds
+    of an hour, so no task sorts a whole group.
+    """
+    group = ["delivery", "event_type"]
+    time = F.when(F.coalesce(F.col("event_type") == "message", F.lit(False)), message_time_of("datetime", "message_ts")).otherwise(
+        action_time("datetime")
+    )
+    late = F.col("received_ms") * 1000 - F.unix_micros(time.cast("timestamp"))
+    lags = receipts.select(*group, late.alias("late")).select(*group, F.expr("(late - pmod(late, 1000000)) div 1000000").alias("lag"))
+    counts = lags.groupBy(*group, "lag").agg(F.count(F.lit(1)).alias("n"))
+    hour = F.floor(F.col("lag") / 3600).alias("hour")
+    timed = counts.where("lag IS NOT NULL").select("*", hour)
+    by_hour = Window.partitionBy(*group).orderBy("hour")
+    hours = timed.groupBy(*group, "hour").agg(F.sum("n").alias("in_hour")).select(
+        *group, "hour",
+        (F.sum("in_hour").over(by_hour) - F.col("in_hour")).alias("before"),
+        F.sum("in_hour").over(Window.partitionBy(*group)).alias("timed"),
+    )
+    within = F.sum("n").over(Window.partitionBy(*group, "hour").orderBy("lag"))
+    totals = timed.withColumn("within", within).alias("t").join(hours.alias("h"), same_keys("t", "h", [*group, "hour"]))
+    reached = totals.select(*[F.col(f"t.{c}") for c in group], "lag", (F.col("before") + F.col("within")).alias("upto"), "timed")
+    lag_at = reached.groupBy(*group).agg(
+        *[F.min(F.when(100 * F.col("upto") >= p * F.col("timed"), F.col("lag"))).alias(f"p{p}_seconds") for p in percents],
+        F.max("lag").alias("max_seconds"),
+    )
+    sizes = counts.groupBy(*group).agg(
+        F.sum("n").cast("bigint").alias("receipts"),
+        F.coalesce(F.sum(F.when(F.col("lag").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("untimed"),
+    )
+    return sizes.alias("s").join(lag_at.alias("l"), same_keys("s", "l", group), "left").select(
+        *[F.col(f"s.{c}") for c in group], "receipts", "untimed", *[f"p{p}_seconds" for p in percents], "max_seconds"
+    )

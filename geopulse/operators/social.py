@@ -20,13 +20,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.columns import id_text, local_time, ordered_pair
 from geopulse.functions.geo import haversine_km
 from geopulse.operators.extract import MESSAGE, SUBSCRIPTION, of_type
-from geopulse.operators.joins import join_on_hot_keys
+from geopulse.operators.joins import join_on_hot_keys, join_within_keys
 from geopulse.operators.spatial import nearby_pairs
 
 # Upper bound on pairs one join task builds for a single channel.
@@ -215,3 +215,48 @@ def contact_distances(contacts: DataFrame, latest: DataFrame) -> DataFrame:
         "distance_km",
         F.coalesce(F.col("left_zone") == F.col("right_zone"), F.lit(False)).alias("same_city"),
     )
+
+
+def channel_similarities(edges: DataFrame) -> DataFrame:
+    """How alike two channels are: common subscribers over the root of the product of their subscribers.
+
+    One row per ordered pair of channels with a common subscriber: ``channel_id``, ``other_id``,
+    ``similarity``. Pairs come from each user's own channels, never from a channel's users, so a
+    huge channel costs no more than its subscriptions.
+    """
+    sizes = edges.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = join_on_hot_keys(edges, sizes, ["channel_id"])
+    left, right = (sized.select("user_id", F.col("channel_id").alias(f"{s}_id"), F.col("n").alias(f"{s}_n")) for s in "ab")
+    common = join_within_keys(left, right, ["user_id"]).where("a_id < b_id").groupBy("a_id", "a_n", "b_id", "b_n").agg(
+        F.count(F.lit(1)).alias("common")
+    )
+    alike = F.col("common") / F.sqrt(F.col("a_n").cast("double") * F.col("b_n"))
+    both = F.explode(F.array(*[F.struct(F.col(x).alias("channel_id"), F.col(y).alias("other_id")) for x, y in (("a_id", "b_id"), ("b_id", "a_id"))]))
+    return common.select(both.alias("pair"), alike.alias("similarity")).select("pair.*", "similarity")
+
+
+def channel_recommendations(edges: DataFrame, most: int = 10, tie: float = 1e-9) -> DataFrame:
+    """For each user the ``most`` channels that are most similar to those they subscribe to.
+
+    A channel scores the sum of its similarities to all of the user's channels. Scores less than
+    ``tie`` apart are equal and go by channel id. Edges are dealt out by user first; while the
+    similarities are small enough to be sent to every task, scores then add up where they arise.
+    """
+    similar = channel_similarities(edges)
+    scores = edges.repartition("user_id").join(similar, "channel_id").groupBy("user_id", F.col("other_id").alias("channel_id")).agg(
+        F.sum("similarity").alias("score")
+    )
+    new = scores.join(edges, ["user_id", "channel_id"], "left_anti")
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "channel_id")
+    step = F.coalesce(F.lag("score").over(by_score) - F.col("score") >= tie, F.lit(False)).cast("int")
+    tied = new.withColumn("_step", step).withColumn("_place", F.sum("_step").over(by_score))
+    by_place = Window.partitionBy("user_id").orderBy("_place", "channel_id")
+    return tied.withColumn("rank", F.row_number().over(by_place)).where(F.col("rank") <= most).select(
+        "user_id", "rank", "channel_id", "score"
+    )
+
+
+def first_contacts(messages: DataFrame) -> DataFrame:
+    """When each pair first wrote, in either direction; ``messages`` has ``sender``, ``receiver`` and ``event_time``."""
+    lo, hi = ordered_pair("sender", "receiver")
+    return messages.groupBy(lo.alias("user_left"), hi.alias("user_right")).agg(F.min("event_time").alias("first_contact"))

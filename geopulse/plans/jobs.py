@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import geopulse
-from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, zones
+from geopulse.functions.columns import id_text
+from geopulse.functions.timeparse import action_time, message_time_of
+from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, tiles, zones
 from geopulse.sources.readers import InputFolder
 from geopulse.sources.sinks import source_fingerprint
 from geopulse.sources.workspace import tune, use_utc
@@ -132,6 +134,11 @@ def late_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_delivery_profile(s.events(), s.late_events())
 
 
+def late_event_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their event time rows arrive, per delivery and event type."""
+    return quality.late_event_lag(Snapshot(spark, folder).inputs.receipts())
+
+
 # ---- placement ----------------------------------------------------------------
 
 
@@ -288,6 +295,17 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def implausible_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages over 100 km and 1,000 km/h from their user's previous one."""
+    return mobility.implausible_moves(Snapshot(spark, folder).enriched())
+
+
+def registration_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users still writing in each month after that of their registration, per month and zone."""
+    enriched = Snapshot(spark, folder).enriched()
+    return mobility.registration_retention(mobility.registrations(enriched), enriched)
+
+
 # ---- zones -----------------------------------------------------------------------
 
 
@@ -342,6 +360,11 @@ def channel_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
     return zones.channel_zone_reach(s.edges(), s.latest())
 
 
+def activity_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and users per map tile at zoom levels 0 to 14."""
+    return tiles.activity_map_tiles(Snapshot(spark, folder).enriched())
+
+
 # ---- social graph ------------------------------------------------------------------
 
 
@@ -399,6 +422,29 @@ def friend_recommendations_frame(
     return social.friend_recommendations(s.latest(), s.edges(), s.contacts(), radius_km, at)
 
 
+def channel_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten channels most similar to those each user subscribes to."""
+    return social.channel_recommendations(Snapshot(spark, folder).edges())
+
+
+def recommendation_outcomes(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2022, 10, 1), radius_km: float = 1.0
+) -> DataFrame:
+    """Pairs recommended at ``cutoff`` (UTC), and when they first wrote to each other afterwards."""
+    s = Snapshot(spark, folder)
+    is_message = F.coalesce(F.col("event_type") == extract.MESSAGE, F.lit(False))
+    time = F.when(is_message, message_time_of("event.datetime", "event.message_ts")).otherwise(action_time("event.datetime"))
+    dated = s.events().withColumn("event_time", time)
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    past, later = dated.where(F.col("event_time") < at).drop("event_time"), dated.where(is_message & (F.col("event_time") >= at))
+    latest = mobility.latest_location(enrichment.enriched_messages(past, s.cities()))
+    pairs = social.friend_recommendations(latest, social.subscription_edges(past), social.contact_pairs(past), radius_km, cutoff)
+    written = social.first_contacts(
+        later.select(id_text("event.message_from").alias("sender"), id_text("event.message_to").alias("receiver"), "event_time")
+    )
+    return pairs.join(written, ["user_left", "user_right"], "left").select("user_left", "user_right", "zone_id", "first_contact")
+
+
 def recommendations_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations per user, both sides counted."""
     return social.recommendations_per_user(friend_recommendations_frame(spark, folder))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopulse.functions.timeparse import action_time, message_time_of
-from geopulse.operators import enrichment, extract, mobility, quality, social, zones
+from geopulse.operators import enrichment, erasure, extract, mobility, quality, social, zones
 from geopulse.plans.jobs import Snapshot
 from geopulse.sources.readers import read_table
 from geopulse.sources.schemas import (
@@ -33,6 +33,9 @@ from geopulse.sources.workspace import table_dir
 
 log = logging.getLogger(__name__)
 
+# The tables of the daily run, in the order in which they are built.
+DAILY = ("enriched_messages", "user_mart", "zone_mart", "friend_recommendations")
+
 
 def _where(spark: SparkSession, folder: str, name: str, path: str | None) -> str:
     return path or table_dir(spark, folder, name)
@@ -187,14 +190,20 @@ def daily_mart_refresh(
     Each step overwrites its table and is retried on failure (by default
     twice, five minutes apart); since every step replaces its output, a retry
     cannot duplicate rows. One run instant serves all recommendations.
+    The tables are those that the single jobs write, in ``root`` if it is given.
     Returns (table_name, row_count) per written table.
     """
     s = Snapshot(spark, folder)
-    base = root or os.path.dirname(table_dir(spark, folder, "daily"))
-    paths = {n: os.path.join(base, "daily", n) for n in ("enriched_messages", "user_mart", "zone_mart", "friend_recommendations")}
+    paths = {name: _where(spark, folder, name, root and os.path.join(root, name)) for name in DAILY}
     at = at or dt.datetime.now(dt.timezone.utc)
-    _with_retries(lambda: publish_enriched(s, paths["enriched_messages"]), attempts, retry_wait_s)
-    stored = read_table(spark, paths["enriched_messages"])
+    _publish_all(s, paths, at, attempts, retry_wait_s)
+    return spark.createDataFrame([(name, read_table(spark, p).count()) for name, p in paths.items()], "table_name string, row_count bigint")
+
+
+def _publish_all(s: Snapshot, paths: dict[str, str], at: dt.datetime, attempts: int = 1, retry_wait_s: float = 0) -> None:
+    """Overwrite the enriched messages, then the three marts built from that same table."""
+    _with_retries(lambda: _publish_current(s, paths["enriched_messages"]), attempts, retry_wait_s)
+    stored = read_table(s.spark, paths["enriched_messages"])
     builders = {
         "user_mart": lambda: _user_mart_from(stored),
         "zone_mart": lambda: _zone_mart_from(s, stored),
@@ -202,8 +211,32 @@ def daily_mart_refresh(
     }
     for name, build in builders.items():
         _with_retries(lambda b=build, n=name: write_table(b(), paths[n]), attempts, retry_wait_s)
-    counts = [(name, read_table(spark, p).count()) for name, p in paths.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def erase_user(spark: SparkSession, folder: str, user: int = 4242, root: str | None = None) -> DataFrame:
+    """Erase one account from both logs and all marts; returns (table_name, rows_before, rows_after).
+
+    The cleaned logs and the city list form a new input folder, ``<root>/inputs``, to be read in place
+    of ``folder``, which stays as it is; delete it to finish the erasure. The marts in
+    ``<root>/marts`` are first written from the log as it was and then overwritten, so that no
+    older version of them is left.
+    """
+    at = dt.datetime.now(dt.timezone.utc)
+    root = root or table_dir(spark, folder, "without_user")
+    s, cleaned = Snapshot(spark, folder), Snapshot(spark, os.path.join(root, "inputs"))
+    paths = {name: os.path.join(root, "marts", name) for name in DAILY}
+    count = lambda: [read_table(spark, p).count() for p in paths.values()]
+    _publish_all(s, paths, at)
+    marts_before = count()
+    logs = {s.inputs.EVENTS: s.events(), s.inputs.LATE_EVENTS: s.late_events()}
+    for name, log_rows in logs.items():
+        write_table(erasure.without_user(log_rows, user), cleaned.inputs.path(name))
+    write_table(s.inputs.cities(), cleaned.inputs.path(s.inputs.CITIES))
+    _publish_all(cleaned, paths, at)
+    before = [df.count() for df in logs.values()] + marts_before
+    after = [cleaned.events().count(), cleaned.late_events().count(), *count()]
+    names = [os.path.splitext(name)[0] for name in logs] + list(DAILY)
+    return spark.createDataFrame(list(zip(names, before, after)), "table_name string, rows_before bigint, rows_after bigint")
 
 
 def enriched_messages_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -216,7 +249,9 @@ def enriched_messages_incremental(spark: SparkSession, folder: str, root: str |
     are skipped, and a merge only counts once its version is committed.
     """
     s = Snapshot(spark, folder)
-    table = VersionedTable(spark, root or table_dir(spark, folder, "enriched_incremental"))
+    # stored rows were placed in the cities of their time, so another list starts another table
+    listed = source_fingerprint(spark, [s.inputs.path(s.inputs.CITIES)])[:12]
+    table = VersionedTable(spark, root or table_dir(spark, folder, f"enriched_incremental/{listed}"))
     cities = s.cities()
     deliveries = [("geo_events", s.events), ("late_events", s.late_events)]
     for name, load in deliveries:

@@ -471,6 +471,25 @@ SELECT user_id, count(*) AS recommendations FROM (
   SELECT user_left AS user_id FROM recs UNION ALL SELECT user_right FROM recs
 ) GROUP BY ALL"""
 
+CHANNEL_RECOMMENDATIONS = SOCIAL + """,
+sizes AS (SELECT channel_id, count(*) AS n FROM edges GROUP BY ALL),
+alike AS (
+  SELECT a.channel_id, b.channel_id AS other_id, count(*) / sqrt(any_value(m.n) * any_value(n.n)) AS similarity
+  FROM edges a JOIN edges b ON a.user_id = b.user_id AND a.channel_id <> b.channel_id
+  JOIN sizes m ON m.channel_id = a.channel_id JOIN sizes n ON n.channel_id = b.channel_id
+  GROUP BY ALL
+),
+scores AS (
+  SELECT e.user_id, s.other_id AS channel_id, sum(s.similarity) AS score
+  FROM edges e JOIN alike s ON e.channel_id = s.channel_id
+  WHERE NOT EXISTS (SELECT 1 FROM edges o WHERE o.user_id = e.user_id AND o.channel_id = s.other_id)
+  GROUP BY ALL
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, channel_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, channel_id) AS rank FROM scores
+) WHERE rank <= 10"""
+ORACLES["channel_recommendations"] = CHANNEL_RECOMMENDATIONS
+
 ORACLES["contact_distances"] = SOCIAL + f"""
 SELECT c.user_left, c.user_right, {_NEAR} AS distance_km, coalesce(a.city_id = b.city_id, false) AS same_city
 FROM contacts c JOIN latest a ON c.user_left = a.user_id JOIN latest b ON c.user_right = b.user_id
@@ -608,3 +627,64 @@ SELECT * FROM (
          {_REJ_REASON} AS reason
   FROM geo_events WHERE event_type = 'message'
 ) WHERE reason IS NOT NULL"""
+
+
+TILES = BASE + """
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(greatest(least(floor(x * pow(2, zoom)), pow(2, zoom) - 1), 0) AS INTEGER) AS tile_x,
+       CAST(greatest(least(floor(y * pow(2, zoom)), pow(2, zoom) - 1), 0) AS INTEGER) AS tile_y,
+       count(*) AS messages, count(DISTINCT user_id) AS users
+FROM (
+  SELECT user_id, (lon_msg + 180) / 360 AS x,
+         (1 - asinh(tan(radians(greatest(least(lat_msg, 85.05112878), -85.05112878)))) / pi()) / 2 AS y
+  FROM enriched
+), range(15) AS zooms(zoom)
+GROUP BY ALL"""
+ORACLES["activity_map_tiles"] = TILES
+
+IMPLAUSIBLE_MOVES = BASE + f"""
+SELECT user_id, message_id, previous_message_id, event_time, distance_km, speed_kmh FROM (
+  SELECT *, CASE WHEN event_time > t THEN distance_km / ((epoch_us(event_time) - epoch_us(t)) / 3.6e9) END AS speed_kmh FROM (
+    SELECT *, {haversine_sql('la', 'lo', 'lat_msg', 'lon_msg')} AS distance_km FROM (
+      SELECT *, lag(message_id) OVER w AS previous_message_id, lag(event_time) OVER w AS t, lag(lat_msg) OVER w AS la, lag(lon_msg) OVER w AS lo
+      FROM enriched WINDOW w AS (PARTITION BY user_id ORDER BY event_time, message_id NULLS FIRST)
+    ) WHERE t IS NOT NULL
+  )
+) WHERE distance_km > 100 AND (speed_kmh IS NULL OR speed_kmh > 1000)"""
+ORACLES["implausible_moves"] = IMPLAUSIBLE_MOVES
+
+RETENTION = BASE + """,
+cohorts AS (SELECT user_id, CAST(date_trunc('month', event_time) AS DATE) AS cohort_month, zone_id FROM regs),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', event_time) AS DATE) AS active_month FROM enriched),
+sizes AS (SELECT cohort_month, zone_id, count(*) AS cohort_users FROM cohorts GROUP BY ALL)
+SELECT c.cohort_month, c.zone_id, CAST(date_diff('month', c.cohort_month, a.active_month) AS INTEGER) AS months_since,
+       count(*) AS active_users, any_value(s.cohort_users) AS cohort_users
+FROM cohorts c JOIN active a ON c.user_id = a.user_id
+JOIN sizes s ON s.cohort_month = c.cohort_month AND s.zone_id IS NOT DISTINCT FROM c.zone_id
+GROUP BY ALL"""
+ORACLES["registration_retention"] = RETENTION
+
+LATE_EVENT_LAG = f"""
+WITH lags AS (
+  SELECT delivery, event_type, CAST(floor((received_ms * 1000 - epoch_us(CASE WHEN event_type = 'message'
+           THEN coalesce({message_time_sql('datetime')}, {message_time_sql('message_ts')})
+           ELSE {action_time_sql('datetime')} END)) / 1000000) AS BIGINT) AS lag
+  FROM event_receipts
+)
+SELECT delivery, event_type, count(*) AS receipts, count(*) - count(lag) AS untimed, quantile_disc(lag, 0.5) AS p50_seconds,
+       quantile_disc(lag, 0.9) AS p90_seconds, quantile_disc(lag, 0.99) AS p99_seconds, max(lag) AS max_seconds
+FROM lags GROUP BY ALL"""
+ORACLES["late_event_lag"] = LATE_EVENT_LAG
+
+_TIME = f"CASE WHEN event_type = 'message' THEN {MSG_TIME} ELSE {action_time_sql('event.datetime')} END"
+RECOMMENDATION_OUTCOMES = f"""
+WITH every AS (SELECT *, {_TIME} AS t FROM geo_events),
+geo_events AS (SELECT event_type, lat, lon, event FROM every WHERE t < TIMESTAMP '2022-10-01'),
+""" + _RECS.removeprefix("WITH ") + """
+SELECT r.user_left, r.user_right, l.city_id AS zone_id, (
+  SELECT min(t) FROM every e WHERE e.event_type = 'message' AND e.t >= TIMESTAMP '2022-10-01'
+   AND least(CAST(event.message_from AS VARCHAR), CAST(event.message_to AS VARCHAR)) = r.user_left
+   AND greatest(CAST(event.message_from AS VARCHAR), CAST(event.message_to AS VARCHAR)) = r.user_right
+   AND event.message_from IS NOT NULL AND event.message_to IS NOT NULL
+) AS first_contact
+FROM recs r JOIN latest l ON l.user_id = r.user_left"""
+ORACLES["recommendation_outcomes"] = RECOMMENDATION_OUTCOMES

@@ -42,15 +42,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class InputFolder:
-    """The three input tables of one snapshot, kept as Parquet in one folder.
+    """The input tables of one snapshot, kept as Parquet in one folder.
 
-    The folder holds ``geo_events.parquet``, ``late_events.parquet`` and
-    ``city_centres.parquet``; each can be a single file or a folder of parts.
+    The folder holds ``geo_events.parquet``, ``late_events.parquet``,
+    ``city_centres.parquet`` and, for delivery statistics, ``event_receipts.parquet``;
+    each can be a single file or a folder of parts.
     """
 
     EVENTS = "geo_events.parquet"
     LATE_EVENTS = "late_events.parquet"
     CITIES = "city_centres.parquet"
+    RECEIPTS = "event_receipts.parquet"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -67,3 +69,6 @@ class InputFolder:
 
     def cities(self) -> DataFrame:
         return read_cities(self.spark, self.path(self.CITIES))
+
+    def receipts(self) -> DataFrame:
+        return read_table(self.spark, self.path(self.RECEIPTS))

@@ -42,7 +42,7 @@ def spark():
 def duck(folder_path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, "event_receipts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder_path, t + '.parquet')}')")
     return con
 

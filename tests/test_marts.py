@@ -98,3 +98,24 @@ def test_command_line_runs_a_job(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "weekly")
     assert cli.main(["zone_weekly", folder("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.zone_weekly(spark, folder("sf0.001")).count()
+
+
+def test_an_erased_user_is_nowhere_left(spark):
+    src, root = folder("odd"), tempfile.mkdtemp(prefix="erased-")
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in marts.erase_user(spark, src, root=root).collect()}
+
+    def names(event):
+        texts = [str(x or "").strip().removesuffix(".0") for x in (event.reaction_from, event.subscription_user)]
+        return 4242 in (event.message_from, event.message_to) or "4242" in texts
+
+    cleaned = os.path.join(root, "inputs")
+    for log in ("geo_events", "late_events"):
+        raw = spark.read.parquet(f"{src}/{log}.parquet").collect()
+        kept = [r for r in raw if r.event is None or not names(r.event)]
+        assert counts[log] == (len(raw), len(kept)) and len(kept) < len(raw)
+        assert_same_rows(spark.read.parquet(f"{cleaned}/{log}.parquet").collect(), kept, log)
+    for name, job in (("enriched_messages", jobs.enriched_messages_frame), ("user_mart", jobs.user_mart_frame), ("zone_mart", jobs.zone_mart_frame)):
+        want = job(spark, cleaned)
+        stored = spark.read.parquet(os.path.join(root, "marts", name)).select(*want.columns)
+        assert_same_rows(stored.collect(), want.collect(), name)
+        assert counts[name] == (job(spark, src).count(), stored.count())
