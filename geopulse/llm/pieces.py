@@ -27,13 +27,13 @@ BLANK = "▁"
 #: Words whose pieces a Python worker remembers.
 REMEMBERED = 800_000
 #: Bytes of distinct words that are indexed at a time.
-INDEXED = 1 << 22
+INDEXED = 1 << 20
 #: Blanks followed by a word; merges never join a word with the blank after it.
 WORD = re.compile(" *[^ ]+| +")
 
 
-class Pieces:
-    """A SentencePiece BPE model with byte fallback."""
+class Spelling:
+    """What the pieces of a SentencePiece BPE model with byte fallback stand for."""
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -43,19 +43,31 @@ class Pieces:
         spec = proto.normalizer_spec
         if proto.trainer_spec.model_type != 2 or spec.name != "identity" or spec.remove_extra_whitespaces:
             raise ValueError("only BPE models that keep the text as it is are supported")
-        normal = {i: p.piece.replace(BLANK, " ") for i, p in enumerate(proto.pieces) if p.type == 1}
-        if any(re.search("[^ ] ", p) for p in normal.values()):
-            raise ValueError("a piece reaches over the end of a word")
+        self.proto = proto
         self.prefix = " " if spec.add_dummy_prefix else ""
-        self.text = normal
-        self.ids = {p: i for i, p in normal.items()}
-        self.scores = {p: proto.pieces[i].score for p, i in self.ids.items()}
+        self.text = {i: p.piece.replace(BLANK, " ") for i, p in enumerate(proto.pieces) if p.type == 1}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == 6}
         self.plain = [b""] * len(proto.pieces)
-        for i, p in normal.items():
+        for i, p in self.text.items():
             self.plain[i] = p.encode()
         for value, i in self.bytes.items():
             self.plain[i] = bytes([value])
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of piece ids; control pieces have none."""
+        return b"".join([self.plain[i] for i in ids]).decode("utf-8", "replace")[len(self.prefix) :]
+
+
+class Pieces(Spelling):
+    """The model as texts are encoded with it."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        normal = self.text
+        if any(re.search("[^ ] ", p) for p in normal.values()):
+            raise ValueError("a piece reaches over the end of a word")
+        self.ids = {p: i for i, p in normal.items()}
+        self.scores = {p: self.proto.pieces[i].score for p, i in self.ids.items()}
         self.characters = {p for p in self.ids if len(p) == 1}
         spelled = sorted((p.encode(), i) for i, p in normal.items())
         self.lengths, self.numbers = np.array([len(p) for p, _ in spelled]), np.array([i for _, i in spelled])
@@ -191,10 +203,6 @@ class Pieces:
         if part:
             self.words.update(zip(part, self.segment(part)))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of piece ids; control pieces have none."""
-        return b"".join([self.plain[i] for i in ids]).decode("utf-8", "replace")[len(self.prefix) :]
-
 
 @cache
 def loaded(model: bytes) -> Pieces:
@@ -202,6 +210,12 @@ def loaded(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@cache
+def spelling(model: bytes) -> Spelling:
+    """The part of the model that decoding needs, parsed once in each Python worker."""
+    return Spelling(model)
+
+
 def in_parts(texts: pa.Array) -> Iterator[list[str]]:
     """The texts of a batch in lists of about ``INDEXED`` characters."""
     part, size = [], 0
@@ -237,7 +251,7 @@ def decoder(model: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = loaded(content)
+        pieces = spelling(content)
         return pa.array([pieces.decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.string())
 
     return decode
