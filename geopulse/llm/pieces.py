@@ -25,7 +25,7 @@ from geopulse.llm.common import text_of
 
 BLANK = "▁"
 #: Words whose pieces a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 450_000
 #: Bytes of distinct words that are indexed at a time.
 INDEXED = 1 << 20
 #: Blanks followed by a word; merges never join a word with the blank after it.
