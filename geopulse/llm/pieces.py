@@ -25,7 +25,7 @@ from geopulse.llm.common import text_of
 
 BLANK = "▁"
 #: Words whose pieces a Python worker remembers.
-REMEMBERED = 450_000
+REMEMBERED = 500_000
 #: Bytes of distinct words that are indexed at a time.
 INDEXED = 1 << 20
 #: Blanks followed by a word; merges never join a word with the blank after it.
@@ -76,6 +76,7 @@ class Pieces(Spelling):
         self.rests = [(k, p[8:]) for k, (p, _) in enumerate(spelled) if len(p) > 8]
         self.byte_ids = np.array([self.bytes.get(b, -1) for b in range(256)])
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.asked, self.fits = np.zeros(1 << 22, np.int64), np.zeros(1 << 22, bool)
 
     def merged(self, text: str) -> list[str]:
@@ -185,9 +186,12 @@ class Pieces(Spelling):
             yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def learn(self, texts: list[str]) -> None:
-        """Segment the words of ``texts`` that are not remembered, a bounded number of characters at a time."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        """Segment the words of ``texts`` that are not remembered, a bounded number of characters at a time.
+
+        Words that don't come up again for a while are forgotten.
+        """
+        if len(self.words) > REMEMBERED // 2:
+            self.words, self.earlier = {}, self.words
         new: dict[str, None] = {}
         for text in texts:
             new.update(dict.fromkeys(WORD.findall(self.prefix + text.replace(BLANK, " "))))
@@ -195,6 +199,9 @@ class Pieces(Spelling):
         for word in new:
             if word in self.words:
                 continue
+            if word in self.earlier:
+                self.words[word] = self.earlier[word]
+                continue
             part.append(word)
             size += len(word)
             if size > INDEXED:
