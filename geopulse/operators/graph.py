@@ -1,6 +1,6 @@
-"""Connected components of user graphs, as iterated DataFrame joins.
+"""Connected components and influence in user graphs, as iterated DataFrame joins.
 
-Each node starts labelled with its own id. A round sets every label to the
+For components, each node starts labelled with its own id. A round sets every label to the
 smallest label among the node and its neighbours, then jumps once more
 through the previous labelling of that label (pointer jumping), which
 shortens long chains.
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopulse.functions.columns import id_text
+from geopulse.operators.extract import MESSAGE, of_type
 from geopulse.sources.workspace import ensure_checkpoint_dir
 
 
@@ -84,3 +86,42 @@ def co_subscription_components(edges: DataFrame) -> DataFrame:
     links = edges.join(hub, "channel_id").select(F.col("user_id").alias("a"), F.col("hub").alias("b"))
     nodes = edges.select(F.col("user_id").alias("node"))
     return components_with_size(connected_components(nodes, links))
+
+
+def user_influence(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """Users ranked by the attention that reaches them through messages (PageRank; the values sum to 1).
+
+    Everyone who sent or got a message is a node, and each sender has one edge to each other user they
+    wrote to. Rounds end once no value changes by more than ``tolerance`` of itself. A round joins the
+    edges with their senders' values and adds up what arrives; its result is checkpointed.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    pairs = of_type(events, MESSAGE).select(
+        id_text("event.message_from").alias("sender"), id_text("event.message_to").alias("user_id")
+    ).where("sender IS NOT NULL AND user_id IS NOT NULL").distinct().checkpoint()
+    edges = pairs.where("sender != user_id")
+    other = (F.col("sender") != F.col("user_id")).cast("bigint")
+    none = F.lit(0).cast("bigint")
+    ends = pairs.select("user_id", other.alias("senders"), none.alias("recipients")).unionByName(
+        pairs.select(F.col("sender").alias("user_id"), none.alias("senders"), other.alias("recipients"))
+    )
+    ranks = ends.groupBy("user_id").agg(F.sum("senders").alias("senders"), F.sum("recipients").alias("recipients")).checkpoint()
+    users = ranks.count()
+    ranks = ranks.withColumn("influence", F.lit(1.0 / max(users, 1)))
+    # users who write to nobody pass their value on to all
+    unsent = F.coalesce(F.sum(F.when(F.col("recipients") == 0, F.col("influence"))), F.lit(0.0))
+    change = 1.0 if users else 0.0
+    while change > tolerance:
+        share = (1 - damping + damping * ranks.agg(unsent).first()[0]) / users
+        passed = edges.join(
+            ranks.where("recipients > 0").select(F.col("user_id").alias("sender"), (F.col("influence") / F.col("recipients")).alias("passed")),
+            "sender",
+        )
+        rows = ranks.select("*", F.lit(0.0).alias("passed")).unionByName(passed.select("user_id", "passed"), allowMissingColumns=True)
+        ranks = rows.groupBy("user_id").agg(
+            F.max("senders").alias("senders"), F.max("recipients").alias("recipients"),
+            F.max("influence").alias("before"), (share + damping * F.sum("passed")).alias("influence"),
+        ).checkpoint()
+        change = ranks.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
+        ranks = ranks.drop("before")
+    return ranks.select("user_id", "influence", "senders", "recipients")

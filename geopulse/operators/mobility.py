@@ -348,3 +348,52 @@ def registration_retention(registered: DataFrame, enriched: DataFrame) -> DataFr
     # everyone writes in the month of their registration
     whole = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month", "zone_id"))
     return counts.withColumn("cohort_users", whole)
+
+
+def city_at(moments: DataFrame, enriched: DataFrame) -> DataFrame:
+    """``moments`` (user_id, event_time and others) with ``city_id``: that of the user's latest message until then.
+
+    NULL if there is none. As in :func:`visits`, messages and moments meet within the hour, and earlier hours
+    are looked up in one row an hour, so no task holds a whole trail.
+    """
+    names = moments.columns
+    seen = F.struct(_trail_key().alias("k"), "city_id")
+    rows = enriched.select("user_id", "event_time", "message_id", seen.alias("_seen")).unionByName(
+        moments.select("user_id", "event_time", F.struct(*names).alias("_moment")), allowMissingColumns=True
+    ).withColumn("_slot", F.date_trunc("hour", "event_time"))
+    in_slot = Window.partitionBy("user_id", "_slot").orderBy(
+        "event_time", F.col("_moment").isNotNull(), F.col("message_id").asc_nulls_first()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("user_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = rows.groupBy("user_id", "_slot").agg(F.max("_seen").alias("_last"))
+    earlier = slots.select("user_id", "_slot", F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
+    found = rows.withColumn("_seen", F.last("_seen", ignorenulls=True).over(in_slot)).where("_moment IS NOT NULL")
+    return found.join(earlier, ["user_id", "_slot"]).select("_moment.*", F.coalesce("_seen", "_earlier")["city_id"].alias("city_id"))
+
+
+def user_mart_history(enriched: DataFrame, min_days: int = 27) -> DataFrame:
+    """Each user's current and home city on every past day, as periods in which they stay the same.
+
+    A day counts the messages up to its end (UTC). ``valid_to`` is NULL for the period that still lasts.
+    Both cities change only on days with messages, so one row for each of these is enough: the day's
+    last message, and the stays that are long by then and have that day as their latest.
+    """
+    day = event_day("event_time").alias("day")
+    current = enriched.groupBy("user_id", day).agg(F.max(F.struct(_trail_key().alias("k"), "city_id", "city_name")).alias("last"))
+    stay = Window.partitionBy("user_id", "run_id", "city_id", "city_name").orderBy("day")
+    long = daily_stay_runs(daily_presence(enriched)).withColumn("days", F.row_number().over(stay)).where(F.col("days") >= min_days)
+    first = F.struct(F.col("city_id").isNull(), "city_id", F.col("city_name").isNull(), "city_name")
+    homes = long.groupBy("user_id", "day").agg(F.min_by(F.struct("city_id", "city_name"), first).alias("home"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    home = F.last("home", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = current.join(homes, ["user_id", "day"], "left").withColumn("home", home).select(
+        "user_id",
+        F.col("day").alias("valid_from"),
+        F.struct(
+            F.col("last.city_id").alias("act_city"), F.col("last.city_name").alias("act_city_name"),
+            F.col("home.city_id").alias("home_city_id"), F.col("home.city_name").alias("home_city_name"),
+        ).alias("state"),
+    )
+    by_start = Window.partitionBy("user_id").orderBy("valid_from")
+    changed = states.withColumn("before", F.lag("state").over(by_start)).where("NOT state <=> before")
+    return changed.select("user_id", "valid_from", F.date_sub(F.lead("valid_from").over(by_start), 1).alias("valid_to"), "state.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.columns import event_day, indicator
 from geopulse.operators.joins import join_on_hot_keys
+from geopulse.operators.mobility import city_at
 
 KINDS = (("message", "message"), ("reaction", "reaction"), ("subscription", "subscription"), ("user", "registration"))
 
@@ -118,3 +119,14 @@ def channel_zone_reach(edges: DataFrame, latest: DataFrame) -> DataFrame:
         .groupBy("channel_id", "zone_id")
         .agg(F.count(F.lit(1)).alias("subscribers"))
     )
+
+
+def channel_spread(subscriptions: DataFrame, enriched: DataFrame) -> DataFrame:
+    """When each channel gained its first subscriber in a zone, and how many joined there.
+
+    A user joins a channel once, where their latest message until then was sent; NULL if there is none.
+    """
+    joined = subscriptions.where("channel_id IS NOT NULL").groupBy("user_id", "channel_id").agg(F.min("event_time").alias("event_time"))
+    return city_at(joined, enriched).groupBy(F.col("channel_id").cast("string").alias("channel_id"), F.col("city_id").alias("zone_id")).agg(
+        F.min("event_time").alias("first_time"), F.count(F.lit(1)).alias("subscribers")
+    )

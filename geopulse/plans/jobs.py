@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import geopulse
 from geopulse.functions.columns import id_text
 from geopulse.functions.timeparse import action_time, message_time_of
-from geopulse.operators import approx, enrichment, extract, graph, mobility, quality, social, spatial, tiles, zones
+from geopulse.operators import approx, conversations, enrichment, extract, graph, mobility, quality, social, spatial, tiles, zones
 from geopulse.sources.readers import InputFolder
 from geopulse.sources.sinks import source_fingerprint
 from geopulse.sources.workspace import tune, use_utc
@@ -360,6 +360,17 @@ def channel_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
     return zones.channel_zone_reach(s.edges(), s.latest())
 
 
+def channel_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """When each channel gained its first subscriber in a zone, and how many joined there."""
+    s = Snapshot(spark, folder)
+    return zones.channel_spread(extract.parsed_subscription_events(s.events()), s.enriched())
+
+
+def zone_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words per month and zone that people elsewhere use least in comparison."""
+    return conversations.zone_keywords(Snapshot(spark, folder).enriched())
+
+
 def activity_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and users per map tile at zoom levels 0 to 14."""
     return tiles.activity_map_tiles(Snapshot(spark, folder).enriched())
@@ -456,6 +467,16 @@ def contact_distances(spark: SparkSession, folder: str) -> DataFrame:
     return social.contact_distances(s.contacts(), s.latest())
 
 
+def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations of two users, ended by a day of silence: who starts them and when the other answers."""
+    return conversations.chat_sessions(Snapshot(spark, folder).events())
+
+
+def user_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Users ranked by the attention that reaches them through messages."""
+    return graph.user_influence(Snapshot(spark, folder).events())
+
+
 def contact_components(spark: SparkSession, folder: str) -> DataFrame:
     """Communities linked by chains of messages."""
     return graph.contact_components(Snapshot(spark, folder).contacts())

@@ -137,6 +137,13 @@ def user_mart(spark: SparkSession, folder: str, path: str | None = None, enriche
     return read_table(spark, out)
 
 
+def user_mart_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write each user's current and home city on every past day, as periods; return the table."""
+    out = _where(spark, folder, "user_mart_history", path)
+    write_table(mobility.user_mart_history(Snapshot(spark, folder).enriched()), out)
+    return read_table(spark, out)
+
+
 def zone_mart(spark: SparkSession, folder: str, path: str | None = None, enriched_path: str | None = None) -> DataFrame:
     """Build the zone mart from the stored enriched table and the raw log; overwrite it."""
     s = Snapshot(spark, folder)

@@ -688,3 +688,58 @@ SELECT r.user_left, r.user_right, l.city_id AS zone_id, (
 ) AS first_contact
 FROM recs r JOIN latest l ON l.user_id = r.user_left"""
 ORACLES["recommendation_outcomes"] = RECOMMENDATION_OUTCOMES
+
+CHAT_SESSIONS = f"""
+WITH sent AS (
+  SELECT CAST(event.message_from AS VARCHAR) AS a, CAST(event.message_to AS VARCHAR) AS b, {MSG_TIME} AS t
+  FROM (SELECT DISTINCT event_type, lat, lon, event FROM geo_events)
+  WHERE event_type = 'message' AND event.message_from <> event.message_to
+),
+placed AS (SELECT least(a, b) AS user_left, greatest(a, b) AS user_right, a AS sender, t FROM sent WHERE t IS NOT NULL),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY user_left, user_right ORDER BY t) AS session FROM (
+    SELECT *, CASE WHEN t > lag(t) OVER (PARTITION BY user_left, user_right ORDER BY t) + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS new FROM placed
+  )
+),
+sessions AS (
+  SELECT user_left, user_right, session, min(t) AS start_time, max(t) AS end_time, count(*) AS messages, min(first).sender AS started_by
+  FROM (SELECT *, {{'t': t, 'sender': sender}} AS first FROM numbered) GROUP BY ALL
+)
+SELECT user_left, user_right, start_time, end_time, messages, started_by,
+       (SELECT min(t) FROM numbered n WHERE n.user_left = s.user_left AND n.user_right = s.user_right AND n.session = s.session
+        AND n.sender <> s.started_by) AS first_reply_time
+FROM sessions s"""
+ORACLES["chat_sessions"] = CHAT_SESSIONS
+
+CHANNEL_SPREAD = ZONES + """,
+joined AS (SELECT user_id, channel_id, min(event_time) AS t FROM subs WHERE channel_id IS NOT NULL GROUP BY ALL),
+joined_at AS (
+  SELECT j.channel_id, j.t, e.city_id, row_number() OVER (
+    PARTITION BY j.user_id, j.channel_id ORDER BY e.event_time DESC NULLS LAST, e.message_id DESC NULLS LAST) AS r
+  FROM joined j LEFT JOIN enriched e ON e.user_id = j.user_id AND e.event_time <= j.t
+)
+SELECT CAST(channel_id AS VARCHAR) AS channel_id, city_id AS zone_id, min(t) AS first_time, count(*) AS subscribers
+FROM joined_at WHERE r = 1 GROUP BY ALL"""
+ORACLES["channel_spread"] = CHANNEL_SPREAD
+
+ZONE_KEYWORDS = BASE + r""",
+written AS (
+  SELECT DISTINCT CAST(date_trunc('month', event_time) AS DATE) AS month, city_id AS zone_id, user_id,
+         unnest(regexp_extract_all(lower(message_text), '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*')) AS word
+  FROM enriched
+),
+users AS (SELECT month, zone_id, word, count(*) AS a FROM written GROUP BY ALL),
+writers AS (SELECT month, zone_id, count(DISTINCT user_id) AS c FROM written GROUP BY ALL),
+counts AS (
+  SELECT u.*, w.c, sum(u.a) OVER (PARTITION BY u.month, u.word) - u.a AS b, w.every - w.c AS d
+  FROM users u JOIN (SELECT *, sum(c) OVER (PARTITION BY month) AS every FROM writers) w
+    ON w.month = u.month AND w.zone_id IS NOT DISTINCT FROM u.zone_id
+),
+scores AS (
+  SELECT *, 2 * (a * ln(a * (c + d) / (c * (a + b))) + CASE WHEN b > 0 THEN b * ln(b * (c + d) / (d * (a + b))) ELSE 0 END) AS score
+  FROM counts WHERE a * d > b * c
+)
+SELECT month, zone_id, CAST(rank AS INTEGER) AS rank, word, a AS users, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY month, zone_id ORDER BY round(score, 8) DESC, word) AS rank FROM scores
+) WHERE rank <= 10"""
+ORACLES["zone_keywords"] = ZONE_KEYWORDS
