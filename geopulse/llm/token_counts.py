@@ -135,7 +135,8 @@ def count_tokens(df: DataFrame, tokenizer_file: str, cache_path: str, text: str
                 yield pa.RecordBatch.from_arrays(found, ["text_digest", "tokenizer_digest", "n_tokens"])
 
     keyed = df.select(text_of(text).alias("text")).withColumn("text_digest", F.sha2(F.col("text").cast("binary"), 256))
-    missing = keyed.join(stored_counts(), "text_digest", "left_anti").groupBy("text_digest").agg(F.first("text").alias("text"))
+    # copies are put together where they are read, so a frequent text meets the cache once
+    missing = keyed.groupBy("text_digest").agg(F.first("text").alias("text")).join(stored_counts(), "text_digest", "left_anti")
     missing.mapInArrow(encode, SCHEMA).write.mode("append").parquet(cache_path)
     rows = df.drop("n_tokens").withColumn("__digest", F.sha2(text_of(text).cast("binary"), 256))
     return join_on_hot_keys(rows, stored_counts().withColumnRenamed("text_digest", "__digest"), ["__digest"], "left").drop("__digest")
