@@ -88,40 +88,40 @@ def co_subscription_components(edges: DataFrame) -> DataFrame:
     return components_with_size(connected_components(nodes, links))
 
 
-def user_influence(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def user_influence(events: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """Users ranked by the attention that reaches them through messages (PageRank; the values sum to 1).
 
     Everyone who sent or got a message is a node, and each sender has one edge to each other user they
-    wrote to. Rounds end once no value changes by more than ``tolerance`` of itself. A round joins the
-    edges with their senders' values and adds up what arrives; its result is checkpointed.
+    wrote to. A round adds up what the senders pass on. What users pass who write to nobody would go
+    to all alike, so it only scales the values and is left to the division by their sum at the end.
+    Every five rounds are one job with a checkpoint; the loop ends once such a job raises no value by
+    more than ``tolerance`` of itself, which is about what all later rounds would still add.
     """
     ensure_checkpoint_dir(events.sparkSession)
     pairs = of_type(events, MESSAGE).select(
         id_text("event.message_from").alias("sender"), id_text("event.message_to").alias("user_id")
     ).where("sender IS NOT NULL AND user_id IS NOT NULL").distinct().checkpoint()
-    edges = pairs.where("sender != user_id")
     other = (F.col("sender") != F.col("user_id")).cast("bigint")
     none = F.lit(0).cast("bigint")
     ends = pairs.select("user_id", other.alias("senders"), none.alias("recipients")).unionByName(
         pairs.select(F.col("sender").alias("user_id"), none.alias("senders"), other.alias("recipients"))
     )
-    ranks = ends.groupBy("user_id").agg(F.sum("senders").alias("senders"), F.sum("recipients").alias("recipients")).checkpoint()
-    users = ranks.count()
-    ranks = ranks.withColumn("influence", F.lit(1.0 / max(users, 1)))
-    # users who write to nobody pass their value on to all
-    unsent = F.coalesce(F.sum(F.when(F.col("recipients") == 0, F.col("influence"))), F.lit(0.0))
-    change = 1.0 if users else 0.0
+    users = ends.groupBy("user_id").agg(F.sum("senders").alias("senders"), F.sum("recipients").alias("recipients")).checkpoint()
+    shares = users.where("recipients > 0").select(F.col("user_id").alias("sender"), (damping / F.col("recipients")).alias("share"))
+    # a link of each user to themselves passes nothing but keeps them in the table
+    links = pairs.where("sender != user_id").join(shares, "sender").unionByName(
+        users.select(F.col("user_id").alias("sender"), "user_id", F.lit(0.0).alias("share"))
+    ).checkpoint()
+    ranks, change = users.select("user_id", F.lit(1.0).alias("value")), 1.0
     while change > tolerance:
-        share = (1 - damping + damping * ranks.agg(unsent).first()[0]) / users
-        passed = edges.join(
-            ranks.where("recipients > 0").select(F.col("user_id").alias("sender"), (F.col("influence") / F.col("recipients")).alias("passed")),
-            "sender",
-        )
-        rows = ranks.select("*", F.lit(0.0).alias("passed")).unionByName(passed.select("user_id", "passed"), allowMissingColumns=True)
-        ranks = rows.groupBy("user_id").agg(
-            F.max("senders").alias("senders"), F.max("recipients").alias("recipients"),
-            F.max("influence").alias("before"), (share + damping * F.sum("passed")).alias("influence"),
-        ).checkpoint()
-        change = ranks.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
+        ranks = ranks.withColumn("before", F.col("value"))
+        for _ in range(5):
+            own = F.when(F.col("sender") == F.col("user_id"), F.col("before"))
+            ranks = links.join(ranks.withColumnRenamed("user_id", "sender"), "sender").groupBy("user_id").agg(
+                (1 + F.sum(F.col("share") * F.col("value"))).alias("value"), F.max(own).alias("before")
+            )
+        ranks = ranks.checkpoint()
+        change = ranks.agg(F.max(F.col("value") / F.col("before") - 1)).first()[0] or 0.0
         ranks = ranks.drop("before")
-    return ranks.select("user_id", "influence", "senders", "recipients")
+    total = ranks.agg(F.sum("value")).first()[0] or 1.0
+    return users.join(ranks, "user_id").select("user_id", (F.col("value") / total).alias("influence"), "senders", "recipients")

@@ -38,7 +38,7 @@ def test_influence_solves_its_equation(spark):
     got = {int(r.user_id): r for r in graph.user_influence(sent(spark, pairs)).collect()}
     assert sorted(got) == users
     for user, value in zip(users, exact):
-        assert got[user].influence == pytest.approx(value, rel=1e-5)
+        assert got[user].influence == pytest.approx(value, rel=1e-4)
         assert (got[user].senders, got[user].recipients) == (sum(b == user for _, b in edges), sum(a == user for a, _ in edges))
     assert graph.user_influence(sent(spark, pairs).limit(0)).collect() == []
 
