@@ -86,3 +86,33 @@ def test_channel_recommendations_with_equal_scores(spark):
     score = round(2 / math.sqrt(6), 6)
     assert sorted(got) == [("u", 1, "c", score), ("u", 2, "d", score)]
     assert [r.channel_id for r in social.channel_recommendations(df, most=1).collect()] == ["c"]
+
+
+@pytest.mark.parametrize("pairs_per_task", [2_000_000, 20])
+def test_pairs_counted_in_blocks_equal_the_joins(spark, pairs_per_task):
+    # made-up users, who share up to seven channels
+    draw = random.Random(6)
+    edges = sorted({(str(draw.randint(1, 60)), str(c)) for c in range(1, 8) for _ in range(draw.randint(1, 50))})
+    edges = spark.createDataFrame(edges, "user_id string, channel_id string")
+    met = sorted({tuple(sorted((str(draw.randint(1, 70)), str(draw.randint(1, 70))))) for _ in range(400)})
+    contacts = spark.createDataFrame(met, "user_left string, user_right string")
+    places = [(str(i), draw.uniform(-40, -30), 151.0, i % 3 or None) for i in range(5, 65)]
+    latest = spark.createDataFrame(places, "user_id string, lat_msg double, lon_msg double, city_id int")
+    shared = social.shared_channel_pairs(edges)
+    for known in ((), (contacts,), (contacts, latest)):
+        got = social.distinct_channel_pairs(edges, *known, pairs_per_task=pairs_per_task)
+        want = social.distinct_channel_pairs(shared, *known)
+        assert got.columns == want.columns
+        assert_same_rows(got.collect(), want.collect())
+    assert social.distinct_channel_pairs(edges.limit(0), contacts, latest).collect() == []
+
+
+def test_pairs_are_spread_over_tasks_and_never_shuffled(spark):
+    # made-up: one channel of 1,500 users, a few kilobytes that make a million pairs
+    edges = spark.createDataFrame([(str(i), "1") for i in range(1500)], "user_id string, channel_id string")
+    for pairs in (social.distinct_channel_pairs(edges, pairs_per_task=100_000),):
+        shares = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 1500 * 1499 // 2
+        assert max(shares) < 0.5 * sum(shares)
+    plan = social.distinct_channel_pairs(edges)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
