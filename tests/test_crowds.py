@@ -110,7 +110,7 @@ def test_pairs_counted_in_blocks_equal_the_joins(spark, pairs_per_task):
 def test_pairs_are_spread_over_tasks_and_never_shuffled(spark):
     # made-up: one channel of 1,500 users, a few kilobytes that make a million pairs
     edges = spark.createDataFrame([(str(i), "1") for i in range(1500)], "user_id string, channel_id string")
-    for pairs in (social.distinct_channel_pairs(edges, pairs_per_task=100_000),):
+    for pairs in (social.shared_channel_pairs(edges, 100_000), social.distinct_channel_pairs(edges, pairs_per_task=100_000)):
         shares = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(shares) == 1500 * 1499 // 2
         assert max(shares) < 0.5 * sum(shares)
