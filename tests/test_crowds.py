@@ -116,3 +116,23 @@ def test_pairs_are_spread_over_tasks_and_never_shuffled(spark):
         assert max(shares) < 0.5 * sum(shares)
     plan = social.distinct_channel_pairs(edges)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
+
+
+def test_channel_recommendations_in_blocks_equal_the_plain_sums(spark):
+    # made-up subscriptions: 90 users, 40 channels, one user in all but three
+    draw = random.Random(8)
+    edges = {(str(draw.randint(1, 90)), str(int(40 * draw.random() ** 2))) for _ in range(400)} | {("0", str(c)) for c in range(3, 40)}
+    users, channels = defaultdict(set), defaultdict(set)
+    for u, c in edges:
+        users[u].add(c), channels[c].add(u)
+    alike = lambda c, d: len(channels[c] & channels[d]) / math.sqrt(len(channels[c]) * len(channels[d]))
+    want = []
+    for u, own in users.items():
+        scores = sorted((-round(sum(alike(c, d) for d in own), 9), c) for c in channels.keys() - own)
+        want += [(u, i + 1, c, -s) for i, (s, c) in enumerate(x for x in scores[:10] if x[0] < 0)]
+    df = spark.createDataFrame(sorted(edges), "user_id string, channel_id string")
+    for sizes in ({}, {"similarities_per_task": 300, "edges_per_task": 100}):
+        assert_same_rows(social.channel_recommendations(df, **sizes).collect(), want)
+    assert social.channel_recommendations(df.limit(0)).collect() == []
+    plan = social.channel_recommendations(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")]  # no table of all scores
