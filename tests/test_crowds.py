@@ -136,3 +136,12 @@ def test_channel_recommendations_in_blocks_equal_the_plain_sums(spark):
     assert social.channel_recommendations(df.limit(0)).collect() == []
     plan = social.channel_recommendations(df)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")]  # no table of all scores
+
+
+def test_pairs_with_a_user_in_all_channels(spark):
+    # made-up: "all" subscribes to 3,000 channels, the 200 users near them to one each, half of them to one of their own
+    edges = [("all", str(c)) for c in range(3000)] + [(str(u), str(u) if u % 2 else f"own {u}") for u in range(200)]
+    edges = spark.createDataFrame(edges, "user_id string, channel_id string")
+    pairs = spark.createDataFrame([(*sorted(("all", str(u))), u) for u in range(201)], "user_left string, user_right string, zone_id int")
+    shared = social.share_a_channel(pairs, edges)
+    assert sorted(r.zone_id for r in shared.collect()) == list(range(1, 200, 2))
