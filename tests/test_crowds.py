@@ -145,3 +145,16 @@ def test_pairs_with_a_user_in_all_channels(spark):
     pairs = spark.createDataFrame([(*sorted(("all", str(u))), u) for u in range(201)], "user_left string, user_right string, zone_id int")
     shared = social.share_a_channel(pairs, edges)
     assert sorted(r.zone_id for r in shared.collect()) == list(range(1, 200, 2))
+
+
+def test_recommendations_pair_only_users_of_a_common_channel(spark, monkeypatch):
+    # made-up: 300 users on one spot, each in a channel of their own; 1 and 2 share two more, 2 and 3 one and have met
+    edges = [(str(u), f"own {u}") for u in range(300)] + [("1", "a"), ("2", "a"), ("1", "b"), ("2", "b"), ("2", "c"), ("3", "c")]
+    edges = spark.createDataFrame(edges, "user_id string, channel_id string")
+    latest = spark.createDataFrame([(str(u), -33.87, 151.2, u) for u in range(300)], "user_id string, lat_msg double, lon_msg double, city_id int")
+    contacts = spark.createDataFrame([("2", "3")], "user_left string, user_right string")
+    paired = []
+    monkeypatch.setattr(social, "nearby_pairs", lambda *a, **k: paired.append(nearby_pairs(*a, **k)) or paired[-1])
+    recommended = social.friend_recommendations(latest, edges, contacts).collect()
+    assert [(r.user_left, r.user_right, r.zone_id) for r in recommended] == [("1", "2", 1)]
+    assert paired[0].count() == 3
