@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import haversine_km
 from geopulse.functions.timeparse import action_time, message_time
-from geopulse.operators import extract, mobility, social, spatial, zones
+from geopulse.operators import enrichment, extract, mobility, social, spatial, zones
 from geopulse.sources.schemas import EVENTS
 
 T = dt.datetime
@@ -200,6 +200,21 @@ def test_grid_join_equals_brute_force(spark):
     assert got == want and len(want) > 50
 
 
+def test_positions_equal_the_enriched_messages_without_texts(spark):
+    # made-up: rows of one id, or of none, that differ in text, receiver, time or place
+    rows = [
+        ("message", lat, 151.2, (stamp, None, i, 7, to, text, None, None, None))
+        for i in (1, 2, None) for lat in (-33.9, -33.8) for stamp in ("2022-05-01 10:00:00", "2022-05-01 09:00:00")
+        for to, text in ((8, "b"), (9, "a"), (None, None))
+    ]
+    events = spark.createDataFrame(rows, EVENTS)
+    cities = spark.createDataFrame([(1, "Sydney", -33.87, 151.2, "Australia/Sydney")], "id int, city string, lat double, lng double, timezone string")
+    positions = enrichment.message_positions(events, cities)
+    assert not {"message_to", "message_text"} & set(positions.columns)
+    got, want = positions.collect(), enrichment.enriched_messages(events, cities).select(*positions.columns).collect()
+    assert len(got) == 3 and sorted(map(str, got)) == sorted(map(str, want))
+
+
 def test_nearest_city_fallback_equals_inline(spark):
     rng = random.Random(3)
     rows = [(str(i), f"C{i}", str(rng.uniform(-40, -10)), str(rng.uniform(113, 154))) for i in range(1, 21)]
