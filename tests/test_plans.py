@@ -5,9 +5,11 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from geopulse.functions.timeparse import action_time
 from geopulse.plans import jobs, marts
-from tests.conftest import folder
+from tests.conftest import assert_same_rows, folder
 
 LAZY = [
     name
@@ -49,3 +51,12 @@ def test_parsed_messages_read_only_message_fields(spark):
 def test_counting_while_writing_leaves_the_filters_in_the_scan(spark):
     enriched, _ = marts._observed_enriched(jobs.Snapshot(spark, folder("sf0.001")))
     assert "EqualTo(event_type,message)" in _plan(enriched)
+
+
+def test_plain_action_stamps_are_cast_as_they_are(spark):
+    # stamps made up for the test; with a blank behind they are read the long way
+    stamps = ["2022-05-01 10:00:00", "2022-5-1 7:48", "2022-05-01", "2022-05-01T10:00:00.123456789", "2022-02-30", "2022-05-01 10:00:00\n"]
+    rows = spark.createDataFrame([(s,) for s in stamps], "stamp string").repartition(1)
+    read = rows.select("stamp", action_time("stamp").alias("plain"))
+    assert "try_cast(stamp" in _plan(read)
+    assert_same_rows(read.select("plain").collect(), rows.select(action_time(F.concat("stamp", F.lit(" "))).alias("plain")).collect())
