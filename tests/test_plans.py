@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopulse.functions.timeparse import action_time
+from geopulse.operators import mobility
 from geopulse.plans import jobs, marts
 from tests.conftest import assert_same_rows, folder
 
@@ -53,6 +54,21 @@ def test_counting_while_writing_leaves_the_filters_in_the_scan(spark):
     assert "EqualTo(event_type,message)" in _plan(enriched)
 
 
+def test_visits_shuffle_the_messages_once(spark):
+    rows = spark.createDataFrame([("1", "2", None, 3, "Perth")], "message_id string, user_id string, event_time timestamp_ntz, city_id int, city_name string")
+    # without adaptive execution the plan shows from the start which shuffles are reused
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(mobility.travel_history(mobility.visits(rows)))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "ReusedExchange" in plan
+
+
 def test_plain_action_stamps_are_cast_as_they_are(spark):
     # stamps made up for the test; with a blank behind they are read the long way
     stamps = ["2022-05-01 10:00:00", "2022-5-1 7:48", "2022-05-01", "2022-05-01T10:00:00.123456789", "2022-02-30", "2022-05-01 10:00:00\n"]
