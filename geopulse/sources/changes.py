@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopulse.operators.joins import same_keys
+from geopulse.operators.joins import rows_not_among, same_keys
 from geopulse.sources.sinks import filesystem, read_text, write_text
 
 # Folders that this process wrote. Compaction deletes no others.
@@ -128,8 +128,7 @@ class ChangeLog:
         changed = latest.where("NOT _v._removed").select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*names)
         if stored is None:
             return changed
-        kept = stored.alias("s").join(latest.select(*self.keys).alias("c"), same_keys("s", "c", self.keys), "left_anti")
-        return kept.select(*names).unionByName(changed)
+        return rows_not_among(stored, latest, self.keys).select(*names).unionByName(changed)
 
     # ---- compaction ----------------------------------------------------------
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import enrichment, joins
 from geopulse.plans import marts
+from geopulse.sources.changes import ChangeLog
 from geopulse.sources.schemas import EVENTS
 from tests.conftest import assert_same_rows
 
@@ -57,3 +58,18 @@ def test_rows_are_found_by_listed_keys(spark):
     among, others = joins.rows_among(rows, listed, ["x", "y"]), joins.rows_not_among(rows, listed, ["x", "y"])
     assert_same_rows(among.collect(), [("1", None), (None, None), ("2", "a")])
     assert_same_rows(others.collect(), [("1", "a"), ("1", "a"), (None, "a")])
+
+
+def test_stored_rows_are_not_shuffled_to_find_the_changed_ones(spark):
+    table = ChangeLog(spark, f"{tempfile.mkdtemp(prefix='table-')}/t", ["k"])
+    table.start(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string"))
+    table.append(spark.createDataFrame([(2, "new"), (None, "new")], "k int, v string"), 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        now = table.current()
+        first = now._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange", 1)[0]
+        assert "BroadcastHashJoin" in first and "Exchange" not in first
+        assert_same_rows(now.collect(), [(1, "a"), (2, "new"), (None, "new")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
